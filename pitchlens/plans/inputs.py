@@ -154,14 +154,16 @@ season AS (
   FROM labeled l JOIN scores s USING (game_pk, at_bat_number, pitch_number)
   WHERE l.game_date >= DATE '2024-01-01' AND l.y_swing IS NOT NULL AND {GEOMETRY_SQL})"""
 
-NAMES_SQL = """cached AS (
+def names_sql(ids: str = "ids", out: str = "names") -> str:
+    """CTEs resolving display names for the pitcher_id column of CTE `ids`."""
+    return f"""{out}_cached AS (
   SELECT player_id AS pitcher_id, nullif(trim(full_name), '') AS cached FROM player_names),
-listed AS (
+{out}_listed AS (
   SELECT pitcher AS pitcher_id,
          arg_max(nullif(trim(player_name), ''),
                  (game_date, game_pk, at_bat_number, pitch_number, loaded_at, extract_id)) AS latest
   FROM pitch_events WHERE nullif(trim(player_name), '') IS NOT NULL GROUP BY 1),
-names AS (
+{out} AS (
   SELECT i.pitcher_id,
          coalesce(c.cached,
                   CASE WHEN len(string_split(l.latest, ', ')) = 2
@@ -170,4 +172,17 @@ names AS (
                   'Pitcher ' || CAST(i.pitcher_id AS VARCHAR)) AS name,
          CASE WHEN c.cached IS NOT NULL THEN 'cache' WHEN l.latest IS NOT NULL THEN 'listed'
               ELSE 'fallback' END AS source
-  FROM ids i LEFT JOIN cached c USING (pitcher_id) LEFT JOIN listed l USING (pitcher_id))"""
+  FROM {ids} i LEFT JOIN {out}_cached c USING (pitcher_id) LEFT JOIN {out}_listed l USING (pitcher_id))"""
+
+
+def nn_sql(c: str) -> str:
+    """A double column with NaN read as null."""
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+def sign_sql(hand: str) -> str:
+    return f"(CASE {hand} WHEN 'R' THEN -1.0 WHEN 'L' THEN 1.0 END)"
+
+
+FEATURE_ROWS_SQL = LABELED_SQL + f""",
+frows AS (SELECT * FROM labeled WHERE {GEOMETRY_SQL})"""

@@ -231,31 +231,133 @@ def resolve_pitcher_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved
 
 
-# Reference SQL (DuckDB) of the season leaderboard over the input tables.
-SEASON_LEADERBOARD_SQL = "WITH " + inputs.SEASON_SCORED_SQL + """,
-agg AS (
+def board_sql(rows: str, min_pitches: int, out: str) -> str:
+    """CTEs of a whiff-skill leaderboard named `out` over scored rows in CTE `rows`."""
+    return f"""{out}_agg AS (
   SELECT pitcher AS pitcher_id, count(*) AS n_pitches,
          count(*) FILTER (WHERE y_swing = 1) AS n_swings,
          avg(CASE WHEN y_swing = 1 THEN y_whiff END) AS actual_whiff_rate,
          avg(CASE WHEN y_swing = 1 THEN whiff_prob_cal END) AS expected_whiff_rate
-  FROM season GROUP BY 1),
-board AS (
-  SELECT *, actual_whiff_rate - expected_whiff_rate AS whiff_skill FROM agg
-  WHERE n_pitches >= 250 AND n_swings >= 1),
-ranked AS (
+  FROM {rows} GROUP BY 1),
+{out}_q AS (
+  SELECT *, actual_whiff_rate - expected_whiff_rate AS whiff_skill FROM {out}_agg
+  WHERE n_pitches >= {min_pitches} AND n_swings >= 1),
+{out}_ranked AS (
   SELECT *,
     CAST(round_even((rank() OVER (ORDER BY whiff_skill)
                      + (count(*) OVER (PARTITION BY whiff_skill) - 1) / 2.0)
                     / count(*) OVER () * 100, 0) AS INTEGER) AS percentile,
     CAST(row_number() OVER (ORDER BY whiff_skill DESC, n_pitches DESC, pitcher_id) AS INTEGER) AS position
-  FROM board),
-ids AS (SELECT pitcher_id FROM board),
-""" + inputs.NAMES_SQL + """,
-teams AS (
+  FROM {out}_q),
+{out}_ids AS (SELECT pitcher_id FROM {out}_q),
+{inputs.names_sql(out + "_ids", out + "_names")},
+{out}_teams AS (
   SELECT pitcher AS pitcher_id,
          arg_max(CASE WHEN inning_topbot = 'Top' THEN home_team ELSE away_team END,
                  (game_date, game_pk, at_bat_number, pitch_number, loaded_at, extract_id)) AS team
-  FROM season GROUP BY 1)
-SELECT r.position, r.pitcher_id, n.name, coalesce(t.team, 'UNK') AS team, r.n_pitches, r.n_swings,
-       r.actual_whiff_rate, r.expected_whiff_rate, r.whiff_skill, r.percentile
-FROM ranked r LEFT JOIN names n USING (pitcher_id) LEFT JOIN teams t USING (pitcher_id)"""
+  FROM {rows} GROUP BY 1),
+{out} AS (
+  SELECT r.position, r.pitcher_id, n.name, t.team, r.n_pitches, r.n_swings,
+         r.actual_whiff_rate, r.expected_whiff_rate, r.whiff_skill, r.percentile
+  FROM {out}_ranked r LEFT JOIN {out}_names n USING (pitcher_id) LEFT JOIN {out}_teams t USING (pitcher_id))"""
+
+
+# Reference SQL (DuckDB) of the season leaderboard over the input tables.
+SEASON_BOARD_SQL = inputs.SEASON_SCORED_SQL + ",\n" + board_sql("season", 250, "season_board")
+
+SEASON_LEADERBOARD_SQL = "WITH " + SEASON_BOARD_SQL + """
+SELECT position, pitcher_id, name, coalesce(team, 'UNK') AS team, n_pitches, n_swings,
+       actual_whiff_rate, expected_whiff_rate, whiff_skill, percentile FROM season_board"""
+
+_SEASON = "WITH " + SEASON_BOARD_SQL
+
+PITCH_TYPE_BREAKDOWN_SQL = _SEASON + """
+SELECT pitcher, pitch_type, count(*) AS n_pitches, count(*) FILTER (WHERE y_swing = 1) AS n_swings,
+       avg(CASE WHEN y_swing = 1 THEN y_whiff END) AS whiff_rate,
+       avg(CASE WHEN y_swing = 1 THEN whiff_prob_cal END) AS expected,
+       avg(CASE WHEN y_swing = 1 THEN y_whiff END) - avg(CASE WHEN y_swing = 1 THEN whiff_prob_cal END) AS skill
+FROM season WHERE pitch_type IS NOT NULL AND pitcher IN (SELECT pitcher_id FROM season_board)
+GROUP BY 1, 2 HAVING count(*) >= 20 AND count(*) FILTER (WHERE y_swing = 1) >= 1"""
+
+ZONE_BREAKDOWN_SQL = _SEASON + f""",
+z AS (
+  SELECT *, (CASE WHEN plate_z < 2 THEN 'low' WHEN plate_z >= 3 THEN 'high' ELSE 'middle' END) || '_' ||
+            (CASE WHEN plate_x * {inputs.sign_sql('stand')} < -0.27 THEN 'inside'
+                  WHEN plate_x * {inputs.sign_sql('stand')} >= 0.27 THEN 'away' ELSE 'middle' END) AS zone_id
+  FROM season),
+st AS (
+  SELECT pitcher, zone_id, count(*) AS n, count(*) FILTER (WHERE y_swing = 1) AS s,
+         avg(CASE WHEN y_swing = 1 THEN y_whiff END) AS w, avg(CASE WHEN y_swing = 1 THEN whiff_prob_cal END) AS e
+  FROM z GROUP BY 1, 2),
+cells AS (
+  SELECT b.pitcher_id AS pitcher, c.zone_id
+  FROM season_board b, (VALUES {", ".join(f"('{z}')" for z in ZONE_ORDER)}) c(zone_id))
+SELECT c.pitcher, c.zone_id, coalesce(st.n, 0) AS n_pitches, coalesce(st.s, 0) AS n_swings,
+       CASE WHEN coalesce(st.n, 0) >= 10 AND coalesce(st.s, 0) > 0 THEN st.w END AS whiff_rate,
+       CASE WHEN coalesce(st.n, 0) >= 10 AND coalesce(st.s, 0) > 0 THEN st.e END AS expected,
+       CASE WHEN coalesce(st.n, 0) >= 10 AND coalesce(st.s, 0) > 0 THEN st.w - st.e END AS skill
+FROM cells c LEFT JOIN st USING (pitcher, zone_id)"""
+
+
+def _player_skill_sql(key: str, min_swings: int, skill_col: str, sign: str) -> str:
+    return _SEASON + f""",
+p AS (
+  SELECT {key}, count(*) AS n_swings, avg(y_whiff) AS actual_whiff_rate,
+         avg(whiff_prob_cal) AS expected_whiff_rate, avg(whiff_prob_raw) AS expected_whiff_raw
+  FROM season WHERE y_swing = 1 GROUP BY 1 HAVING count(*) >= {min_swings}),
+q AS (SELECT *, {sign} AS {skill_col},
+             sqrt(actual_whiff_rate * (1 - actual_whiff_rate) / n_swings) AS std_error FROM p)
+SELECT *, CAST(round_even((rank() OVER (ORDER BY {skill_col})
+                           + (count(*) OVER (PARTITION BY {skill_col}) - 1) / 2.0)
+                          / count(*) OVER () * 100, 0) AS INTEGER) AS percentile
+FROM q"""
+
+
+BATTER_CONTACT_SKILL_SQL = _player_skill_sql("batter", 50, "contact_skill",
+                                             "expected_whiff_rate - actual_whiff_rate")
+PITCHER_WHIFF_SKILL_SQL = _player_skill_sql("pitcher", 100, "whiff_skill",
+                                            "actual_whiff_rate - expected_whiff_rate")
+
+POPULATION_SUMMARY_SQL = _SEASON + """
+SELECT count(*) AS rows, min(game_date) AS min_date, max(game_date) AS max_date,
+       count(DISTINCT batter) AS n_batters, count(DISTINCT pitcher) AS n_pitchers,
+       avg(y_whiff) AS actual_whiff_rate, avg(whiff_prob_raw) AS mean_raw, stddev_pop(whiff_prob_raw) AS sd_raw,
+       avg(whiff_prob_cal) AS mean_cal, stddev_pop(whiff_prob_cal) AS sd_cal
+FROM season WHERE y_swing = 1"""
+
+SKILL_SUMMARY_SQL = _SEASON + """
+SELECT count(*) AS n, avg(whiff_skill) AS mean_skill,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(whiff_skill) END AS sd_skill,
+       min(whiff_skill) AS min_skill, max(whiff_skill) AS max_skill,
+       CASE WHEN count(*) >= 2 AND stddev_samp(expected_whiff_rate) > 0 AND stddev_samp(actual_whiff_rate) > 0
+            THEN covar_samp(expected_whiff_rate, actual_whiff_rate)
+                 / (stddev_samp(expected_whiff_rate) * stddev_samp(actual_whiff_rate)) END AS corr_expected_actual
+FROM season_board"""
+
+SKILL_BANDS_SQL = _SEASON + """
+SELECT pitcher_id, whiff_skill, percentile,
+       CASE WHEN whiff_skill > 0.005 THEN 'positive' WHEN whiff_skill < -0.005 THEN 'negative' ELSE 'neutral' END
+         AS skill_band,
+       CASE WHEN percentile >= 75 THEN 'top' WHEN percentile >= 50 THEN 'upper' WHEN percentile >= 25 THEN 'lower'
+            ELSE 'bottom' END AS percentile_band
+FROM season_board"""
+
+SEARCH_LEADERBOARD_SQL = SEASON_LEADERBOARD_SQL
+
+TOP_BOTTOM_PITCHERS_SQL = _SEASON + """,
+r AS (SELECT *, count(*) OVER () AS n FROM season_board)
+SELECT 'top' AS list, position AS place, pitcher_id, name, whiff_skill, n_pitches FROM r WHERE position <= 5
+UNION ALL
+SELECT 'bottom', CAST(position - greatest(n - 5, 0) AS INTEGER), pitcher_id, name, whiff_skill, n_pitches
+FROM r WHERE position > greatest(n - 5, 0)"""
+
+PITCHER_LATEST_TEAM_SQL = """
+SELECT pitcher,
+       arg_max(CASE WHEN inning_topbot = 'Top' THEN home_team ELSE away_team END,
+               (game_date, game_pk, at_bat_number, pitch_number, loaded_at, extract_id)) AS team,
+       max(game_date) AS last_date
+FROM pitch_events WHERE game_type = 'R' AND game_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+GROUP BY 1"""
+
+RESOLVE_PITCHER_NAMES_SQL = "WITH ids AS (SELECT DISTINCT pitcher AS pitcher_id FROM pitch_events),\n" + \
+    inputs.names_sql("ids", "names") + "\nSELECT pitcher_id, name, source FROM names"
