@@ -51,8 +51,9 @@ def export_by_type(stats: DataFrame, name: str | None = None) -> DataFrame:
         round4("expected").alias("expected"), round4("skill").alias("skill")))
     per_pitcher = s.groupBy("pitcher").agg(
         F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("types"))
-    doc = per_pitcher.agg(F.map_from_entries(F.sort_array(F.collect_list(
-        F.struct(F.col("pitcher").cast("string"), F.col("types"))))).alias("m"))
+    by_key = F.array_sort(F.collect_list(F.struct(F.col("pitcher").cast("string").alias("k"), F.col("types").alias("v"))),
+                          lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0))
+    doc = per_pitcher.agg(F.map_from_entries(by_key).alias("m"))
     doc = doc.select(F.to_json("m", JSON_OPTIONS).alias("value"))
     return _write_doc(doc, name) if name else doc.withColumnRenamed("value", "document")
 
