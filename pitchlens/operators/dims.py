@@ -34,6 +34,11 @@ def latest_attribute(df: DataFrame, key: str, value: Column | str, out: str,
     return rows.groupBy(key).agg(*aggs)
 
 
+def latest_team_agg(out: str = "team") -> Column:
+    """Aggregate: the pitching team on the latest pitch of the group (for a shared groupBy)."""
+    return F.max_by(pitching_team_expr(), F.struct(*[F.col(c) for c in PITCH_ORDER])).alias(out)
+
+
 def latest_team(df: DataFrame, key: str = "pitcher", out: str = "team",
                 date_out: str | None = None) -> DataFrame:
     """Each pitcher's pitching team on their latest pitch with a team."""

@@ -22,12 +22,13 @@ def _swing() -> Column:
 
 
 def whiff_skill_aggregate(rows: DataFrame, keys, expected: str = "whiff_prob_cal",
-                          raw: str | None = None, sign: int = 1, prefix: str = "") -> DataFrame:
+                          raw: str | None = None, sign: int = 1, extra=()) -> DataFrame:
     """Per group: n_pitches, n_swings, actual and expected whiff rate over swings, skill.
 
     `sign` = 1 gives actual - expected (a pitcher's whiff skill), -1 gives
     expected - actual (a batter's contact skill). `raw` adds the mean of an
-    uncalibrated score as `expected_whiff_raw`.
+    uncalibrated score as `expected_raw`; `extra` are more aggregates of the same
+    groups (such as the latest team), computed in the same pass.
     """
     swing = _swing()
     aggs = [
@@ -38,7 +39,7 @@ def whiff_skill_aggregate(rows: DataFrame, keys, expected: str = "whiff_prob_cal
     ]
     if raw is not None:
         aggs.append(F.avg(F.when(swing, F.col(raw))).alias("expected_raw"))
-    out = rows.groupBy(*keys).agg(*aggs)
+    out = rows.groupBy(*keys).agg(*aggs, *extra)
     skill = (F.col("actual") - F.col("expected")) if sign > 0 else (F.col("expected") - F.col("actual"))
     return out.withColumn("skill", skill)
 

@@ -34,9 +34,7 @@ def delta_category(delta: Column) -> Column:
 def build_playoff_leaderboard(spark: SparkSession, tables_dir: str, season_board: DataFrame,
                               min_pitches: int = PLAYOFF_MIN_PITCHES) -> DataFrame:
     rows = inputs.playoff_scored(spark, tables_dir)
-    agg = skill.qualify(skill.whiff_skill_aggregate(rows, ["pitcher"]), min_pitches, 1)
-    names = season.names_for(spark, tables_dir, agg.select(F.col("pitcher").alias("pitcher_id")))
-    board = season.build_leaderboard(rows, names, min_pitches).withColumnRenamed("team", "_po_team")
+    board = season.build_leaderboard(spark, tables_dir, rows, min_pitches).withColumnRenamed("team", "_po_team")
     rs_teams = dims.latest_team(inputs.season_scored(spark, tables_dir)).select(
         F.col("pitcher").alias("pitcher_id"), F.col("team").alias("_rs_team"))
     rs = season_board.select("pitcher_id", F.col("n_pitches").alias("_rs_n"))

@@ -25,21 +25,21 @@ BOARD_COLUMNS = ("position", "pitcher_id", "name", "team", "n_pitches", "n_swing
 RATE_COLUMNS = ("actual_whiff_rate", "expected_whiff_rate", "whiff_skill")
 
 
-def build_leaderboard(rows: DataFrame, names: DataFrame, min_pitches: int) -> DataFrame:
+def build_leaderboard(spark: SparkSession, tables_dir: str, rows: DataFrame, min_pitches: int) -> DataFrame:
     """Qualified pitchers of scored rows, with percentile, position, name and team.
 
-    `rows` are scored decisions; `names` maps pitcher_id to name.
+    Counts, rates and the latest pitching team come from one grouped pass over
+    `rows`; names are resolved only for the qualified pitchers.
     """
-    agg = skill.whiff_skill_aggregate(rows, ["pitcher"])
+    agg = skill.whiff_skill_aggregate(rows, ["pitcher"], extra=[dims.latest_team_agg("team")])
     board = skill.qualify(agg, min_pitches=min_pitches, min_swings=1).select(
         F.col("pitcher").alias("pitcher_id"), "n_pitches", "n_swings",
         F.col("actual").alias("actual_whiff_rate"), F.col("expected").alias("expected_whiff_rate"),
-        F.col("skill").alias("whiff_skill"))
+        F.col("skill").alias("whiff_skill"), "team")
     board = skill.average_rank_percentile(board, "whiff_skill")
     board = skill.number_rows(board, skill.leaderboard_order())
-    teams = dims.latest_team(rows).withColumnRenamed("pitcher", "pitcher_id")
-    board = board.join(names.select("pitcher_id", "name"), "pitcher_id", "left").join(
-        teams, "pitcher_id", "left")
+    names = names_for(spark, tables_dir, board.select("pitcher_id"))
+    board = board.join(names.select("pitcher_id", "name"), "pitcher_id", "left")
     return board.withColumn("team", F.coalesce(F.col("team"), F.lit("UNK")))
 
 
@@ -51,9 +51,7 @@ def names_for(spark: SparkSession, tables_dir: str, ids: DataFrame) -> DataFrame
 def compute_season_leaderboard(spark: SparkSession, tables_dir: str,
                                min_pitches: int = SEASON_MIN_PITCHES) -> DataFrame:
     rows = inputs.season_scored(spark, tables_dir)
-    agg_ids = skill.qualify(skill.whiff_skill_aggregate(rows, ["pitcher"]), min_pitches, 1)
-    names = names_for(spark, tables_dir, agg_ids.select(F.col("pitcher").alias("pitcher_id")))
-    return build_leaderboard(rows, names, min_pitches).select(*BOARD_COLUMNS)
+    return build_leaderboard(spark, tables_dir, rows, min_pitches).select(*BOARD_COLUMNS)
 
 
 def season_leaderboard(spark: SparkSession, tables_dir: str,

@@ -40,25 +40,28 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("game_pk"), F.lit(BUCKETS)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet folder was written completely (its commit marker is present)."""
+def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet folder was written completely (its commit marker is present)."""
+    return _path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, history_path: str, staging_root: str) -> None:
     """Upsert one micro-batch into the bucketed history, first arrival winning."""
     spark = batch.sparkSession
     staged_path = os.path.join(staging_root, f"batch={batch_id}")
-    if not _exists(spark, staged_path):
+    if not _complete(spark, staged_path):
         rows = batch.select(*HISTORY_COLUMNS).withColumn("bucket", _bucket())
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
         merged = rows
-        if _exists(spark, history_path):
+        if _path_exists(spark, history_path):
             current = spark.read.parquet(history_path).filter(F.col("bucket").isin(touched))
             merged = current.select(*HISTORY_COLUMNS, "bucket").unionByName(rows)
         merged = history.dedupe_pitches(merged, history.FIRST)

@@ -57,5 +57,8 @@ def duck01(sf01):
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if os.path.isdir(
-        os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
