@@ -8,6 +8,7 @@ session's warehouse folder. Nothing is written to a machine-local temporary fold
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -45,6 +46,11 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return os.path.join(stage_root(spark), name)
 
 
+def source_tag(source: str) -> str:
+    """A short stable name for an input location, so each source keeps its own tables."""
+    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+
+
 def write_stage(df: DataFrame, name: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
     """Persist a stage table as Parquet and return a DataFrame reading it back.
 

@@ -22,14 +22,13 @@ checkpoint folder, so a restart resumes with the next unprocessed file.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.sources import history
-from pitchlens.sources.stages import checkpoint_root, stage_path
+from pitchlens.sources.stages import checkpoint_root, source_tag, stage_path
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
 
 BUCKETS = 64
@@ -71,14 +70,10 @@ def merge_batch(batch: DataFrame, batch_id: int, history_path: str, staging_root
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
 
 
-def _source_tag(source: str) -> str:
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-
-
 def stream_history(spark: SparkSession, source_glob: str, name: str | None = None,
                    max_files_per_trigger: int = 1, available_now: bool = True):
     """Start (or resume) the stream from `source_glob` into the history; returns the query."""
-    tag = name or _source_tag(source_glob)
+    tag = name or source_tag(source_glob)
     history_path = stage_path(spark, os.path.join("stream_history", tag, "table"))
     staging_root = stage_path(spark, os.path.join("stream_history", tag, "staging"))
     checkpoint = os.path.join(checkpoint_root(spark), "pitchlens-streams", tag)
