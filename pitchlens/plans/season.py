@@ -126,6 +126,32 @@ def pitcher_whiff_skill(spark: SparkSession, tables_dir: str,
     return write_stage(out, "pitcher_skill")
 
 
+def player_skill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per role (batter, pitcher): how widely qualified players' skill spreads.
+
+    One row per role: qualified players, mean, sample spread, minimum and maximum
+    skill, and the correlation of expected with actual whiff rates (null below two
+    players or when either rate is constant). Each role is a grouped aggregate of
+    the scored swings (partial aggregation before the shuffle), then a one-row summary.
+    """
+    swings = inputs.season_scored(spark, tables_dir).filter(F.col("y_swing") == 1)
+    roles = (("batter", BATTER_MIN_SWINGS, -1), ("pitcher", PITCHER_MIN_SWINGS, 1))
+    out = None
+    for role, min_swings, sign in roles:
+        players = skill.whiff_skill_aggregate(swings, [role], sign=sign).filter(F.col("n_swings") >= min_swings)
+        n = F.count(F.lit(1))
+        sd_e, sd_a = F.stddev_samp("expected"), F.stddev_samp("actual")
+        corr = F.try_divide(F.covar_samp("expected", "actual"), sd_e * sd_a)
+        row = players.agg(
+            n.alias("n_players"), F.avg("skill").alias("mean_skill"),
+            F.when(n >= 2, F.stddev_samp("skill")).alias("sd_skill"),
+            F.min("skill").alias("min_skill"), F.max("skill").alias("max_skill"),
+            F.when(n >= 2, corr).alias("corr_expected_actual"))
+        row = row.select(F.lit(role).alias("role"), F.lit(min_swings).alias("min_swings"), *row.columns)
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def population_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and score distribution of the season's scored swings."""
     swings = inputs.season_scored(spark, tables_dir).filter(F.col("y_swing") == 1)
@@ -316,6 +342,22 @@ BATTER_CONTACT_SKILL_SQL = _player_skill_sql("batter", 50, "contact_skill",
 PITCHER_WHIFF_SKILL_SQL = _player_skill_sql("pitcher", 100, "whiff_skill",
                                             "actual_whiff_rate - expected_whiff_rate")
 
+PLAYER_SKILL_REPORT_SQL = _SEASON + """,
+sw AS (SELECT * FROM season WHERE y_swing = 1),
+b AS (SELECT batter, avg(whiff_prob_cal) AS e, avg(y_whiff) AS a, avg(whiff_prob_cal) - avg(y_whiff) AS s
+      FROM sw GROUP BY 1 HAVING count(*) >= 50),
+p AS (SELECT pitcher, avg(whiff_prob_cal) AS e, avg(y_whiff) AS a, avg(y_whiff) - avg(whiff_prob_cal) AS s
+      FROM sw GROUP BY 1 HAVING count(*) >= 100),
+r AS (SELECT 'batter' AS role, 50 AS min_swings, * EXCLUDE (batter) FROM b
+      UNION ALL SELECT 'pitcher', 100, * EXCLUDE (pitcher) FROM p)
+SELECT role, min_swings, count(s) AS n_players, avg(s) AS mean_skill,
+       CASE WHEN count(s) >= 2 THEN stddev_samp(s) END AS sd_skill, min(s) AS min_skill, max(s) AS max_skill,
+       CASE WHEN count(s) >= 2 AND stddev_samp(e) > 0 AND stddev_samp(a) > 0
+            THEN covar_samp(e, a) / (stddev_samp(e) * stddev_samp(a)) END AS corr_expected_actual
+FROM (SELECT 'batter' AS role, 50 AS min_swings UNION ALL SELECT 'pitcher', 100) roles
+LEFT JOIN r USING (role, min_swings)
+GROUP BY 1, 2"""
+
 POPULATION_SUMMARY_SQL = _SEASON + """
 SELECT count(*) AS rows, min(game_date) AS min_date, max(game_date) AS max_date,
        count(DISTINCT batter) AS n_batters, count(DISTINCT pitcher) AS n_pitchers,
