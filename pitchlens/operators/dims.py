@@ -58,26 +58,34 @@ def blank_to_null(c: Column) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
-def resolve_names(pitchers: DataFrame, cache: DataFrame, events: DataFrame,
-                  id_col: str = "pitcher_id") -> DataFrame:
-    """Display name and its source for each id in `pitchers`.
+def attach_names(df: DataFrame, cache: DataFrame, events: DataFrame, id_col: str = "pitcher_id",
+                 name_col: str = "name", source_col: str | None = None) -> DataFrame:
+    """`df` with a display name per id, keeping its rows (one name per id).
 
     Precedence: the cached full name (trimmed, if not blank), then the latest listed
-    name on the pitch rows reordered to First Last, then `Pitcher <id>`.
+    name on the pitch rows reordered to First Last, then `Pitcher <id>`. The names are
+    joined onto `df` itself, so the plan that produced `df` runs once.
     """
     cached = cache.select(F.col("player_id").alias(id_col),
                           blank_to_null(F.col("full_name")).alias("_cached"))
     listed_rows = events.withColumn("_listed", blank_to_null(F.col("player_name")))
     listed = latest_attribute(listed_rows.withColumnRenamed("pitcher", id_col), id_col,
                               "_listed", "_latest")
-    out = (pitchers.select(id_col).distinct()
-           .join(cached, id_col, "left")
-           .join(listed, id_col, "left"))
+    out = df.join(cached, id_col, "left").join(listed, id_col, "left")
     name = F.coalesce(F.col("_cached"), listed_to_display(F.col("_latest")),
                       F.concat(F.lit("Pitcher "), F.col(id_col).cast("string")))
-    source = (F.when(F.col("_cached").isNotNull(), F.lit("cache"))
-              .when(F.col("_latest").isNotNull(), F.lit("listed")).otherwise(F.lit("fallback")))
-    return out.select(id_col, name.alias("name"), source.alias("source"))
+    cols = {name_col: name}
+    if source_col is not None:
+        cols[source_col] = (F.when(F.col("_cached").isNotNull(), F.lit("cache"))
+                            .when(F.col("_latest").isNotNull(), F.lit("listed")).otherwise(F.lit("fallback")))
+    return out.withColumns(cols).drop("_cached", "_latest")
+
+
+def resolve_names(pitchers: DataFrame, cache: DataFrame, events: DataFrame,
+                  id_col: str = "pitcher_id") -> DataFrame:
+    """Display name and its source for each distinct id in `pitchers`."""
+    ids = pitchers.select(id_col).distinct()
+    return attach_names(ids, cache, events, id_col, "name", "source").select(id_col, "name", "source")
 
 
 def extend_name_cache(cache: DataFrame, resolved: DataFrame, id_col: str = "pitcher_id",

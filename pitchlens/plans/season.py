@@ -28,8 +28,8 @@ RATE_COLUMNS = ("actual_whiff_rate", "expected_whiff_rate", "whiff_skill")
 def build_leaderboard(spark: SparkSession, tables_dir: str, rows: DataFrame, min_pitches: int) -> DataFrame:
     """Qualified pitchers of scored rows, with percentile, position, name and team.
 
-    Counts, rates and the latest pitching team come from one grouped pass over
-    `rows`; names are resolved only for the qualified pitchers.
+    Counts, rates and the latest pitching team (null if none) come from one grouped
+    pass over `rows`; names are joined onto the qualified rows.
     """
     agg = skill.whiff_skill_aggregate(rows, ["pitcher"], extra=[dims.latest_team_agg("team")])
     board = skill.qualify(agg, min_pitches=min_pitches, min_swings=1).select(
@@ -38,20 +38,14 @@ def build_leaderboard(spark: SparkSession, tables_dir: str, rows: DataFrame, min
         F.col("skill").alias("whiff_skill"), "team")
     board = skill.average_rank_percentile(board, "whiff_skill")
     board = skill.number_rows(board, skill.leaderboard_order())
-    names = names_for(spark, tables_dir, board.select("pitcher_id"))
-    board = board.join(names.select("pitcher_id", "name"), "pitcher_id", "left")
-    return board.withColumn("team", F.coalesce(F.col("team"), F.lit("UNK")))
-
-
-def names_for(spark: SparkSession, tables_dir: str, ids: DataFrame) -> DataFrame:
-    return dims.resolve_names(ids, tables.player_names(spark, tables_dir),
-                              tables.pitch_events(spark, tables_dir))
+    return dims.attach_names(board, tables.player_names(spark, tables_dir), tables.pitch_events(spark, tables_dir))
 
 
 def compute_season_leaderboard(spark: SparkSession, tables_dir: str,
                                min_pitches: int = SEASON_MIN_PITCHES) -> DataFrame:
     rows = inputs.season_scored(spark, tables_dir)
-    return build_leaderboard(spark, tables_dir, rows, min_pitches).select(*BOARD_COLUMNS)
+    board = build_leaderboard(spark, tables_dir, rows, min_pitches)
+    return board.withColumn("team", F.coalesce(F.col("team"), F.lit("UNK"))).select(*BOARD_COLUMNS)
 
 
 def season_leaderboard(spark: SparkSession, tables_dir: str,
