@@ -31,14 +31,26 @@ def delta_category(delta: Column) -> Column:
     return expr.otherwise(F.lit("big_faller"))
 
 
-def build_playoff_leaderboard(spark: SparkSession, tables_dir: str, season_board: DataFrame,
+def season_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pitcher of the season's scored rows: the leaderboard's pitch count and latest team.
+
+    `_rs_n` is the pitch count when the pitcher qualifies for the season leaderboard
+    (else null) and `_rs_team` the pitching team on the latest pitch: one grouped pass.
+    """
+    rows = inputs.season_scored(spark, tables_dir)
+    agg = rows.groupBy("pitcher").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("y_swing") == 1, F.lit(1))).alias("s"),
+        dims.latest_team_agg("_rs_team"))
+    qualified = (F.col("n") >= SEASON_MIN_PITCHES) & (F.col("s") >= 1)
+    return agg.select(F.col("pitcher").alias("pitcher_id"), F.when(qualified, F.col("n")).alias("_rs_n"),
+                      "_rs_team")
+
+
+def build_playoff_leaderboard(spark: SparkSession, tables_dir: str,
                               min_pitches: int = PLAYOFF_MIN_PITCHES) -> DataFrame:
     rows = inputs.playoff_scored(spark, tables_dir)
     board = season.build_leaderboard(spark, tables_dir, rows, min_pitches).withColumnRenamed("team", "_po_team")
-    rs_teams = dims.latest_team(inputs.season_scored(spark, tables_dir)).select(
-        F.col("pitcher").alias("pitcher_id"), F.col("team").alias("_rs_team"))
-    rs = season_board.select("pitcher_id", F.col("n_pitches").alias("_rs_n"))
-    board = board.join(rs_teams, "pitcher_id", "left").join(rs, "pitcher_id", "left")
+    board = board.join(season_workload(spark, tables_dir), "pitcher_id", "left")
     rs_pitches = F.coalesce(F.col("_rs_n"), F.lit(0)).cast("long")
     return board.select(
         "position", "pitcher_id", "name",
@@ -51,8 +63,7 @@ def build_playoff_leaderboard(spark: SparkSession, tables_dir: str, season_board
 def playoff_leaderboard(spark: SparkSession, tables_dir: str,
                         min_pitches: int = PLAYOFF_MIN_PITCHES) -> DataFrame:
     """Playoff pitchers ranked by whiff skill, with season workload; table written."""
-    rs = season.compute_season_leaderboard(spark, tables_dir)
-    board = write_stage(build_playoff_leaderboard(spark, tables_dir, rs, min_pitches), "playoff_leaderboard")
+    board = write_stage(build_playoff_leaderboard(spark, tables_dir, min_pitches), "playoff_leaderboard")
     documents.export_leaderboard(
         board, {"season": 2024, "min_pitches": min_pitches, "period": "playoffs"},
         season.RATE_COLUMNS, name="pitchers_playoffs")
@@ -78,7 +89,7 @@ def compare(rs: DataFrame, po: DataFrame) -> DataFrame:
 
 def _boards(spark: SparkSession, tables_dir: str):
     rs = season.compute_season_leaderboard(spark, tables_dir)
-    po = build_playoff_leaderboard(spark, tables_dir, rs)
+    po = build_playoff_leaderboard(spark, tables_dir)
     return rs, po
 
 

@@ -20,7 +20,7 @@ from pitchlens.sources.stages import write_stage
 def publish_leaderboard_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season, playoff and comparison leaderboards as documents; one row per document."""
     rs = write_stage(season.compute_season_leaderboard(spark, tables_dir), "season_leaderboard")
-    po = write_stage(playoffs.build_playoff_leaderboard(spark, tables_dir, rs), "playoff_leaderboard")
+    po = write_stage(playoffs.build_playoff_leaderboard(spark, tables_dir), "playoff_leaderboard")
     cmp = write_stage(playoffs.compare(rs, po), "playoff_comparison")
     docs = [
         ("pitchers_2024", documents.export_leaderboard(
