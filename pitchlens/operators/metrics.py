@@ -8,7 +8,9 @@ the cumulative sums are computed in two levels: distinct scores are bucketed by
 value into a fixed number of equal-width ranges per group, bucket totals give
 each bucket's offset (a window over at most `buckets` rows per group), and the
 running sum inside a bucket is a window partitioned by (group, bucket). Both
-levels are bounded by constants, not by the data.
+levels are bounded by constants, not by the data. The per-score counts feed
+several branches, so they are checkpointed once (in the session's checkpoint
+folder) and the scored rows upstream are computed a single time.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlens.sources.stages import checkpointed
+
 DEFAULT_BUCKETS = 1 << 16
 
 
@@ -81,7 +85,7 @@ def _grouped(df: DataFrame, by):
 def roc_auc(df: DataFrame, label: str, score: str, by=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC area: P(random positive scores above random negative), ties count half."""
     df, by, extra = _grouped(df, by)
-    counts = score_counts(df, label, score, by)
+    counts = checkpointed(score_counts(df, label, score, by))
     cum = cumulative_below(counts, by, ["_neg"], buckets)
     part = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)
     out = cum.groupBy(*by).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
@@ -96,7 +100,7 @@ def average_precision(df: DataFrame, label: str, score: str, by=(),
                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Sum over descending distinct thresholds of (recall gained) x precision at it."""
     df, by, extra = _grouped(df, by)
-    counts = score_counts(df, label, score, by)
+    counts = checkpointed(score_counts(df, label, score, by))
     cum = cumulative_below(counts, by, ["_pos", "_neg"], buckets)
     # Group totals: one row per group, joined back (broadcast-sized by construction).
     tots = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
