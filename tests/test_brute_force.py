@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchlens.config import MEDIAN_FILL_COLUMNS, PITCH_KEY
 from pitchlens.functions.features import in_zone_expr
 from pitchlens.functions.labels import nan_to_null
-from pitchlens.plans import evaluation, features, ingestion, inputs, publishing, season
+from pitchlens.plans import clusters, evaluation, features, ingestion, inputs, publishing, season
 from pitchlens.sources.tables import PITCH_COLUMNS
 from tests.test_sources import python_parse
 
@@ -131,3 +131,59 @@ def test_leaderboard_document_round_trips(spark, sf01):
         assert got["n_pitches"] == want.n_pitches and got["percentile"] == want.percentile
         for c in season.RATE_COLUMNS:
             assert abs(got[c] - want[c]) <= 0.5e-4 + 1e-12
+
+
+def _mode_lowest(values: pd.Series):
+    counts = values.dropna().value_counts()
+    if counts.empty:
+        return None
+    return min(counts[counts == counts.max()].index)
+
+
+def _ari(c: np.ndarray, t: np.ndarray) -> float:
+    iu = np.triu_indices(len(c), 1)
+    same_c = (c[:, None] == c[None, :])[iu]
+    same_t = (t[:, None] == t[None, :])[iu]
+    if len(set(c)) == 1 and len(set(t)) == 1:
+        return 1.0
+    index, a, b, total = (same_c & same_t).sum(), same_c.sum(), same_t.sum(), len(same_c)
+    expected = a * b / total
+    return (index - expected) / ((a + b) / 2 - expected)
+
+
+def _nmi(c: np.ndarray, t: np.ndarray) -> float:
+    n = len(c)
+
+    def entropy(x):
+        p = np.unique(x, return_counts=True)[1] / n
+        return -(p * np.log(p)).sum()
+
+    hc, ht = entropy(c), entropy(t)
+    if hc == 0 and ht == 0:
+        return 1.0
+    mi = 0.0
+    for ci in np.unique(c):
+        for tj in np.unique(t):
+            nij = ((c == ci) & (t == tj)).sum()
+            if nij:
+                mi += nij / n * math.log(nij * n / ((c == ci).sum() * (t == tj).sum()))
+    return mi / ((hc + ht) / 2)
+
+
+def test_cluster_modes_and_agreement_match_brute_force(spark, sf01):
+    rows = clusters.cluster_type_mode(spark, sf01).toPandas()
+    assert len(rows) > 0
+    for (_, _), g in rows.groupby(["pitcher", "pitch_cluster_name"]):
+        assert g["pitch_type_mode"].nunique(dropna=False) == 1
+        got = g["pitch_type_mode"].iloc[0]
+        want = _mode_lowest(g["pitch_type"])
+        assert (got is None or pd.isna(got)) if want is None else got == want
+    agreement = {r.pitcher: r for r in clusters.cluster_agreement(spark, sf01).collect()}
+    assert set(agreement) == set(rows["pitcher"])
+    for pitcher, g in rows.groupby("pitcher"):
+        c = g["pitch_cluster_name"].to_numpy(str)
+        t = g["pitch_type"].fillna("NA").to_numpy(str)
+        r = agreement[pitcher]
+        assert r.n_pitches == len(g)
+        assert math.isclose(r.ari_vs_pitch_type, _ari(c, t), abs_tol=1e-9)
+        assert math.isclose(r.nmi_vs_pitch_type, _nmi(c, t), abs_tol=1e-9)
