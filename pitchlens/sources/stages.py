@@ -97,6 +97,13 @@ def read_current(spark: SparkSession, name: str):
     return spark.read.parquet(os.path.join(base, row[0]))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage the session writes to."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the session's checkpoint folder (never a local one)."""
     sc = df.sparkSession.sparkContext

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.sources import history
-from pitchlens.sources.stages import checkpoint_root, source_tag, stage_path
+from pitchlens.sources.stages import checkpoint_root, path_exists, source_tag, stage_path
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
 
 BUCKETS = 64
@@ -39,18 +39,12 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("game_pk"), F.lit(BUCKETS)).cast("int")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet folder was written completely (its commit marker is present)."""
-    return _path_exists(spark, os.path.join(path, "_SUCCESS"))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, history_path: str, staging_root: str) -> None:
+def merge_batch(batch: DataFrame, batch_id, history_path: str, staging_root: str) -> None:
     """Upsert one micro-batch into the bucketed history, first arrival winning."""
     spark = batch.sparkSession
     staged_path = os.path.join(staging_root, f"batch={batch_id}")
@@ -60,7 +54,7 @@ def merge_batch(batch: DataFrame, batch_id: int, history_path: str, staging_root
         if not touched:
             return
         merged = rows
-        if _path_exists(spark, history_path):
+        if path_exists(spark, history_path):
             current = spark.read.parquet(history_path).filter(F.col("bucket").isin(touched))
             merged = current.select(*HISTORY_COLUMNS, "bucket").unionByName(rows)
         merged = history.dedupe_pitches(merged, history.FIRST)

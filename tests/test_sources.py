@@ -131,3 +131,22 @@ def test_stream_survives_restart(spark, sf001):
     assert got.count() == want.count()
     assert got.select(*PITCH_EVENTS_SCHEMA.fieldNames()).exceptAll(want).count() == 0
     assert got.groupBy("game_pk", "at_bat_number", "pitch_number").count().filter("count > 1").count() == 0
+
+
+def test_batch_history_merges_only_new_extracts(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="history-")
+    table = os.path.join(scratch, "pitch_events.parquet")
+    ev = tables.pitch_events(spark, sf001)
+    ids = sorted(r[0] for r in ev.select("extract_id").distinct().collect())
+    half = ids[: len(ids) // 2]
+    ev.filter(F.col("extract_id").isin(half)).write.parquet(table)
+    first = ingestion.extend_pitch_history(spark, scratch)
+    assert first.exceptAll(history.first_copies(ev.filter(F.col("extract_id").isin(half)))).count() == 0
+    ev.filter(~F.col("extract_id").isin(half)).write.mode("append").parquet(table)
+    second = ingestion.extend_pitch_history(spark, scratch)
+    want = history.first_copies(ev)
+    assert second.count() == want.count() and second.exceptAll(want).count() == 0
+    files = set(second.inputFiles())
+    third = ingestion.extend_pitch_history(spark, scratch)
+    assert set(third.inputFiles()) == files
+    assert third.exceptAll(want).count() == 0
