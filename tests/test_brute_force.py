@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pitchlens.config import MEDIAN_FILL_COLUMNS, PITCH_KEY
+from pitchlens.config import MEDIAN_FILL_COLUMNS, PITCH_KEY, ZONE_ORDER
 from pitchlens.functions.features import in_zone_expr
 from pitchlens.functions.labels import nan_to_null
 from pitchlens.plans import clusters, evaluation, features, ingestion, inputs, publishing, season
@@ -187,3 +187,43 @@ def test_cluster_modes_and_agreement_match_brute_force(spark, sf01):
         assert r.n_pitches == len(g)
         assert math.isclose(r.ari_vs_pitch_type, _ari(c, t), abs_tol=1e-9)
         assert math.isclose(r.nmi_vs_pitch_type, _nmi(c, t), abs_tol=1e-9)
+
+
+def test_cluster_means_and_coverage_match_pandas(spark, sf01):
+    clustered, _ = clusters.clustered_pitches(spark, sf01)
+    sources = [s for s, _ in clusters.MEAN_SOURCES]
+    pdf = nan_to_null(clustered).select(*PITCH_KEY, "split", "pitch_cluster_name", *sources).toPandas()
+    train = pdf[(pdf["split"] == "train") & pdf["pitch_cluster_name"].notna()]
+    means = train.groupby("pitch_cluster_name")[sources].mean()
+    got = clusters.cluster_mean_encoding(spark, sf01).toPandas().set_index(list(PITCH_KEY))
+    mine = pdf.set_index(list(PITCH_KEY))
+    assert len(got) == len(mine)
+    for src, dst in clusters.MEAN_SOURCES:
+        want = mine["pitch_cluster_name"].map(means[src])
+        both = pd.concat([got[dst], want.rename("w")], axis=1)
+        assert (both[dst].isna() == both["w"].isna()).all()
+        diff = (both[dst] - both["w"]).abs().dropna()
+        assert (diff <= 1e-9 * (1 + both["w"].abs().max())).all()
+    has_cluster = mine["pitch_cluster_name"].notna()
+    has_mean = mine["pitch_cluster_name"].map(means["release_speed"]).notna()
+    cov = clusters.cluster_coverage(spark, sf01).first()
+    assert cov.rows == len(mine) and cov.with_cluster == has_cluster.sum()
+    assert cov.with_cluster_means == has_mean.sum()
+    assert cov.non_train_without_train_mean == ((mine["split"] != "train") & has_cluster & ~has_mean).sum()
+
+
+def test_zone_document_holds_the_zone_breakdown(spark, sf01):
+    doc = publishing.publish_zone_document(spark, sf01)
+    per_pitcher = {r.pitcher: r.zones for r in doc.collect()}
+    dense = season.zone_breakdown(spark, sf01).toPandas()
+    order = list(ZONE_ORDER)
+    assert set(per_pitcher) == set(dense["pitcher"])
+    for pitcher, g in dense.groupby("pitcher"):
+        cells = per_pitcher[pitcher]
+        assert len(cells) == 9
+        g = g.set_index("zone_id")
+        for zone, cell in zip(order, cells):
+            row = g.loc[zone]
+            assert cell[0] == row["n_pitches"] and cell[1] == row["n_swings"]
+            for got, want in zip(cell[2:], (row["whiff_rate"], row["expected"], row["skill"])):
+                assert (got is None and pd.isna(want)) or abs(got - want) <= 0.5e-4 + 1e-12
