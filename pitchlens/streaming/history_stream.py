@@ -27,6 +27,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlens.config import PITCH_KEY
 from pitchlens.sources import history
 from pitchlens.sources.stages import checkpoint_root, path_exists, source_tag, stage_path
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
@@ -57,7 +58,11 @@ def merge_batch(batch: DataFrame, batch_id, history_path: str, staging_root: str
         if path_exists(spark, history_path):
             current = spark.read.parquet(history_path).filter(F.col("bucket").isin(touched))
             merged = current.select(*HISTORY_COLUMNS, "bucket").unionByName(rows)
-        merged = history.dedupe_pitches(merged, history.FIRST)
+        # Range-partitioned on (bucket, key): each task holds a contiguous key range, mostly
+        # inside one bucket, so a task writes about one file instead of one per bucket. The
+        # bucket is a function of game_pk, so adding it to the dedupe key changes nothing.
+        merged = merged.repartitionByRange("bucket", *PITCH_KEY)
+        merged = history.dedupe_pitches(merged, history.FIRST, key=("bucket", *PITCH_KEY))
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     (staged.select(*HISTORY_COLUMNS, "bucket").write.mode("overwrite")
