@@ -8,8 +8,9 @@ the order files arrive in, on batching, or on a batch being replayed after a
 failure. Late rows (a game date far before the load time) are merged like any
 other; nothing is dropped by a watermark.
 
-The history table is partitioned into `buckets` by a hash of game_pk. A
-micro-batch rewrites only the buckets it touches (dynamic partition overwrite):
+The history table is partitioned into `buckets` by a hash of game_pk. The first
+merge writes the reduced rows as the history. Later micro-batches rewrite only
+the buckets they touch (dynamic partition overwrite):
 
 1. the batch's rows and the current rows of its buckets are reduced to one row
    per pitch key and written to a staging folder named by the batch id;
@@ -45,25 +46,34 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def _reduce(rows: DataFrame) -> DataFrame:
+    """One row per pitch key, first arrival winning, laid out for a bucketed write.
+
+    Range-partitioned on (bucket, key): each task holds a contiguous key range, mostly
+    inside one bucket, so a task writes about one file instead of one per bucket. The
+    bucket is a function of game_pk, so adding it to the dedupe key changes nothing.
+    """
+    rows = rows.repartitionByRange("bucket", *PITCH_KEY)
+    return history.dedupe_pitches(rows, history.FIRST, key=("bucket", *PITCH_KEY))
+
+
 def merge_batch(batch: DataFrame, batch_id, history_path: str, staging_root: str) -> None:
     """Upsert one micro-batch into the bucketed history, first arrival winning."""
     spark = batch.sparkSession
     staged_path = os.path.join(staging_root, f"batch={batch_id}")
+    rows = batch.select(*HISTORY_COLUMNS).withColumn("bucket", _bucket())
+    if not _complete(spark, history_path) and not _complete(spark, staged_path):
+        # Nothing stored yet (or only an interrupted first write): the reduced rows are
+        # the whole history, written in one step that replaces any partial files.
+        _reduce(rows).write.mode("overwrite").partitionBy("bucket").parquet(history_path)
+        return
     if not _complete(spark, staged_path):
-        rows = batch.select(*HISTORY_COLUMNS).withColumn("bucket", _bucket())
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
-        merged = rows
-        if path_exists(spark, history_path):
-            current = spark.read.parquet(history_path).filter(F.col("bucket").isin(touched))
-            merged = current.select(*HISTORY_COLUMNS, "bucket").unionByName(rows)
-        # Range-partitioned on (bucket, key): each task holds a contiguous key range, mostly
-        # inside one bucket, so a task writes about one file instead of one per bucket. The
-        # bucket is a function of game_pk, so adding it to the dedupe key changes nothing.
-        merged = merged.repartitionByRange("bucket", *PITCH_KEY)
-        merged = history.dedupe_pitches(merged, history.FIRST, key=("bucket", *PITCH_KEY))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
+        current = spark.read.parquet(history_path).filter(F.col("bucket").isin(touched))
+        merged = current.select(*HISTORY_COLUMNS, "bucket").unionByName(rows)
+        _reduce(merged).write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     (staged.select(*HISTORY_COLUMNS, "bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
