@@ -228,6 +228,24 @@ def top_bottom_pitchers(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return out.select("list", F.col("place").cast("int"), "pitcher_id", "name", "whiff_skill", "n_pitches")
 
 
+def top_bottom_players(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k best and k worst qualified batters (contact skill) and pitchers (whiff skill).
+
+    Players are ranked by skill, then more swings, then the smaller id; places of the
+    bottom list count from its first row, so place k is the last player.
+    """
+    swings = inputs.season_scored(spark, tables_dir).filter(F.col("y_swing") == 1)
+    out = None
+    for role, min_swings, sign in (("batter", BATTER_MIN_SWINGS, -1), ("pitcher", PITCHER_MIN_SWINGS, 1)):
+        players = skill.whiff_skill_aggregate(swings, [role], sign=sign).filter(F.col("n_swings") >= min_swings)
+        order = [F.col("skill").desc(), F.col("n_swings").desc(), F.col(role).asc()]
+        rows = top_bottom(players, k, order).select(
+            F.lit(role).alias("role"), "list", F.col("place").cast("int").alias("place"),
+            F.col(role).alias("player_id"), "n_swings", "skill")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def pitcher_latest_team(spark: SparkSession, tables_dir: str, game_types=("R",),
                         since=None, until=None) -> DataFrame:
     """Each pitcher's latest pitching team in a period (default the 2024 regular season)."""
@@ -352,6 +370,22 @@ FROM (SELECT 'batter' AS role, 50 AS min_swings UNION ALL SELECT 'pitcher', 100)
 LEFT JOIN r USING (role, min_swings)
 GROUP BY 1, 2"""
 
+TOP_BOTTOM_PLAYERS_SQL = _SEASON + """,
+sw AS (SELECT * FROM season WHERE y_swing = 1),
+p AS (
+  SELECT 'batter' AS role, batter AS player_id, count(*) AS n_swings,
+         avg(whiff_prob_cal) - avg(y_whiff) AS skill
+  FROM sw GROUP BY batter HAVING count(*) >= 50
+  UNION ALL
+  SELECT 'pitcher', pitcher, count(*), avg(y_whiff) - avg(whiff_prob_cal)
+  FROM sw GROUP BY pitcher HAVING count(*) >= 100),
+r AS (SELECT *, row_number() OVER (PARTITION BY role ORDER BY skill DESC, n_swings DESC, player_id) AS pos,
+             count(*) OVER (PARTITION BY role) AS n FROM p)
+SELECT role, 'top' AS list, CAST(pos AS INTEGER) AS place, player_id, n_swings, skill FROM r WHERE pos <= 5
+UNION ALL
+SELECT role, 'bottom', CAST(pos - greatest(n - 5, 0) AS INTEGER), player_id, n_swings, skill
+FROM r WHERE pos > greatest(n - 5, 0)"""
+
 POPULATION_SUMMARY_SQL = _SEASON + """
 SELECT count(*) AS rows, min(game_date) AS min_date, max(game_date) AS max_date,
        count(DISTINCT batter) AS n_batters, count(DISTINCT pitcher) AS n_pitchers,
