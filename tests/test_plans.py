@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitchlens.plans import evaluation, features, season
+from pitchlens.plans import evaluation, features, playoffs, season
 
 
 def plan(df) -> str:
@@ -34,3 +34,18 @@ def test_ranking_metrics_have_no_single_partition_window_over_scores(spark, sf01
     text = plan(evaluation.roc_auc_by_split(spark, sf01))
     assert "BatchEvalPython" not in text
     assert "SinglePartition" not in text
+
+
+def _scans_of(text: str, table: str) -> int:
+    return sum(1 for line in text.splitlines() if "FileScan parquet" in line and f"/{table}.parquet" in line)
+
+
+def test_boards_scan_the_pitch_rows_once_per_need(spark, sf01):
+    # Season board: one scan for the scored rows, one for the latest listed names.
+    season_plan = plan(season.compute_season_leaderboard(spark, sf01))
+    assert _scans_of(season_plan, "pitch_events") == 2
+    assert _scans_of(season_plan, "pitch_scores") == 1
+    # Playoff board: playoff rows, listed names and one season aggregate.
+    playoff_plan = plan(playoffs.build_playoff_leaderboard(spark, sf01))
+    assert _scans_of(playoff_plan, "pitch_events") <= 3
+    assert _scans_of(playoff_plan, "pitch_scores") <= 2
