@@ -29,7 +29,9 @@ def label_season_rows(deduped: DataFrame) -> DataFrame:
 
 
 def labeled_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_season_rows(pitches(spark, tables_dir))
+    """Labelled regular-season decisions. The game type is filtered before the reduction, in the scan."""
+    season = L.filter_game_types(tables.pitch_events(spark, tables_dir), REGULAR_SEASON)
+    return label_season_rows(history.first_copies(season))
 
 
 def geometry_gate(df: DataFrame) -> DataFrame:

@@ -46,19 +46,25 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return os.path.join(stage_root(spark), name)
 
 
+def absolute(location: str) -> str:
+    """A location that doesn't depend on the working directory; URIs stay as they are."""
+    return location if "://" in location else os.path.abspath(location)
+
+
 def source_tag(source: str) -> str:
     """A short stable name for an input location, so each source keeps its own tables."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return hashlib.sha1(absolute(source).encode()).hexdigest()[:12]
 
 
 def write_stage(df: DataFrame, name: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
     """Persist a stage table as Parquet and return a DataFrame reading it back.
 
     Reading back cuts the lineage: later jobs start from the written files, and a
-    lost executor only recomputes from them, not from the raw extracts.
+    lost executor only recomputes from them, not from the raw extracts. Each run writes
+    a folder of its own, so results of earlier runs stay readable.
     """
     spark = df.sparkSession
-    path = stage_path(spark, name)
+    path = os.path.join(stage_path(spark, name), uuid.uuid4().hex)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

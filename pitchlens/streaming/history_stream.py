@@ -8,17 +8,12 @@ the order files arrive in, on batching, or on a batch being replayed after a
 failure. Late rows (a game date far before the load time) are merged like any
 other; nothing is dropped by a watermark.
 
-The history table is partitioned into `buckets` by a hash of game_pk. The first
-merge writes the reduced rows as the history. Later micro-batches rewrite only
-the buckets they touch (dynamic partition overwrite):
-
-1. the batch's rows and the current rows of its buckets are reduced to one row
-   per pitch key and written to a staging folder named by the batch id;
-2. the staged buckets replace the history's buckets.
-
-If a batch is replayed after a crash, a complete staging folder is reused as is,
-so a half-finished step 2 is simply finished. The stream's progress lives in its
-checkpoint folder, so a restart resumes with the next unprocessed file.
+The stored table only grows: a merge appends the rows whose pitch is new, or which arrived
+earlier than the stored copy, in one committed write. Readers reduce the few superseded copies.
+No file is ever replaced or deleted, so a merge that stops at any point leaves the history as
+it was, a replay appends only what is missing, and results already returned stay readable.
+The stream's progress lives in its checkpoint folder, so a restart resumes with the next
+unprocessed file.
 """
 
 from __future__ import annotations
@@ -33,50 +28,23 @@ from pitchlens.sources import history
 from pitchlens.sources.stages import checkpoint_root, path_exists, source_tag, stage_path
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
 
-BUCKETS = 64
 HISTORY_COLUMNS = tuple(f.name for f in PITCH_EVENTS_SCHEMA.fields)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("game_pk"), F.lit(BUCKETS)).cast("int")
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet folder was written completely (its commit marker is present)."""
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
-
-
-def _reduce(rows: DataFrame) -> DataFrame:
-    """One row per pitch key, first arrival winning, laid out for a bucketed write.
-
-    Range-partitioned on (bucket, key): each task holds a contiguous key range, mostly
-    inside one bucket, so a task writes about one file instead of one per bucket. The
-    bucket is a function of game_pk, so adding it to the dedupe key changes nothing.
-    """
-    rows = rows.repartitionByRange("bucket", *PITCH_KEY)
-    return history.dedupe_pitches(rows, history.FIRST, key=("bucket", *PITCH_KEY))
-
-
-def merge_batch(batch: DataFrame, batch_id, history_path: str, staging_root: str) -> None:
-    """Upsert one micro-batch into the bucketed history, first arrival winning."""
+def merge_batch(batch: DataFrame, history_path: str) -> None:
+    """Append the rows of `batch` that the stored history lacks, or has only a later copy of."""
     spark = batch.sparkSession
-    staged_path = os.path.join(staging_root, f"batch={batch_id}")
-    rows = batch.select(*HISTORY_COLUMNS).withColumn("bucket", _bucket())
-    if not _complete(spark, history_path) and not _complete(spark, staged_path):
-        # Nothing stored yet (or only an interrupted first write): the reduced rows are
-        # the whole history, written in one step that replaces any partial files.
-        _reduce(rows).write.mode("overwrite").partitionBy("bucket").parquet(history_path)
-        return
-    if not _complete(spark, staged_path):
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
+    rows = history.dedupe_pitches(batch.select(*HISTORY_COLUMNS), history.FIRST)
+    if path_exists(spark, history_path):
+        arrival = F.struct("loaded_at", "extract_id")
+        stored = (_stored(spark, history_path).groupBy(*PITCH_KEY).agg(F.min(arrival).alias("_arrival"))
+                  .select(*[F.col(c).alias(f"_stored_{c}") for c in PITCH_KEY], "_arrival"))
+        same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in PITCH_KEY]
+        rows = (rows.join(stored, same, "left").filter(F.col("_arrival").isNull() | (arrival < F.col("_arrival")))
+                .select(*HISTORY_COLUMNS))
+        if rows.isEmpty():
             return
-        current = spark.read.parquet(history_path).filter(F.col("bucket").isin(touched))
-        merged = current.select(*HISTORY_COLUMNS, "bucket").unionByName(rows)
-        _reduce(merged).write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    (staged.select(*HISTORY_COLUMNS, "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
+    rows.write.mode("append").parquet(history_path)
 
 
 def stream_history(spark: SparkSession, source_glob: str, name: str | None = None,
@@ -84,19 +52,23 @@ def stream_history(spark: SparkSession, source_glob: str, name: str | None = Non
     """Start (or resume) the stream from `source_glob` into the history; returns the query."""
     tag = name or source_tag(source_glob)
     history_path = stage_path(spark, os.path.join("stream_history", tag, "table"))
-    staging_root = stage_path(spark, os.path.join("stream_history", tag, "staging"))
     checkpoint = os.path.join(checkpoint_root(spark), "pitchlens-streams", tag)
     events = (spark.readStream.schema(PITCH_EVENTS_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
     writer = (events.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(df, bid, history_path, staging_root))
+        lambda df, bid: merge_batch(df, history_path))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(), history_path
 
 
+def _stored(spark: SparkSession, history_path: str) -> DataFrame:
+    return spark.read.schema(PITCH_EVENTS_SCHEMA).parquet(history_path)
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    """The history: one row per pitch, its first arrival."""
+    return history.dedupe_pitches(_stored(spark, history_path), history.FIRST)
 
 
 def stream_pitch_history(spark: SparkSession, tables_dir: str) -> DataFrame:

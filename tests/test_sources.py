@@ -150,3 +150,27 @@ def test_batch_history_merges_only_new_extracts(spark, sf001):
     third = ingestion.extend_pitch_history(spark, scratch)
     assert set(third.inputFiles()) == files
     assert third.exceptAll(want).count() == 0
+
+
+def test_history_takes_rows_that_arrive_later_under_a_known_extract(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="history-parts-")
+    table = os.path.join(scratch, "pitch_events.parquet")
+    ev = tables.pitch_events(spark, sf001)
+    early = F.pmod(F.xxhash64("game_pk", "at_bat_number", "pitch_number"), F.lit(2)) == 0
+    ev.filter(early).write.parquet(table)
+    part = ingestion.extend_pitch_history(spark, scratch)
+    before = part.count()
+    ev.filter(~early).write.mode("append").parquet(table)
+    whole, want = ingestion.extend_pitch_history(spark, scratch), history.first_copies(ev)
+    assert whole.count() == want.count() and whole.exceptAll(want).count() == 0
+    assert part.count() == before
+
+
+def test_history_prefers_an_earlier_copy_that_arrives_late(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="history-late-"), "pitches")
+    ev = history.first_copies(tables.pitch_events(spark, sf001)).orderBy("game_pk", "at_bat_number", "pitch_number").limit(50)
+    later = ev.withColumn("loaded_at", F.expr("loaded_at + interval 1 day")).withColumn("description", F.lit("made up"))
+    for batch in (later, ev, later):
+        history_stream.merge_batch(batch, path)
+    got = history_stream.read_history(spark, path)
+    assert got.count() == 50 and got.exceptAll(ev).count() == 0
