@@ -181,7 +181,7 @@ def _stretches(first: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 class SizeOrderedLists:
-    """Index lists over a few hundred sets, each list in order of set size."""
+    """Index lists over up to two blocks of sets, each list in order of set size."""
 
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.n = len(sets)
@@ -258,7 +258,10 @@ def shingle_links(texts: DataFrame) -> DataFrame:
                .join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
     units = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"block_a": F.least("block", "other"), "block_b": F.greatest("block", "other")}))
-    return units.select("label", "block_a", "block_b", "block", "set_id", "text").groupBy("label", "block_a", "block_b").applyInArrow(unit_links, "a long, b long")
+    # The work of a unit grows faster than its bytes, so small partitions are not merged here.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (units.select("label", "block_a", "block_b", "block", "set_id", "text").repartition(partitions, "label", "block_a", "block_b")
+            .groupBy("label", "block_a", "block_b").applyInArrow(unit_links, "a long, b long"))
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
