@@ -110,7 +110,13 @@ def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(out)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """As np.unique, which hashes integers and takes several times as long."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted distinct shingles of each text."""
     words, bounds = text_words(texts)
-    return [np.unique(shingle_hashes(words[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+    return [sorted_distinct(shingle_hashes(words[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]

@@ -97,6 +97,23 @@ def test_shingle_components_match_brute_force(spark, docs, no_docs):
     assert shingle_join.similar_components(no_docs).count() == 0
 
 
+def test_large_groups_of_like_texts_match_brute_force(spark, monkeypatch):
+    """Families of invented texts that share a passage: one candidate group, many blocks, several components."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 4)
+    rows, passage = [], invented(20, 60)
+    for family in range(5):
+        words_ = (passage + " " + invented(30 + family, 40)).split()
+        for i in range(14 if family == 0 else 6):
+            changed = list(words_)
+            for k in random.Random(100 * family + i).sample(range(60, 100), i % 4):
+                changed[k] = f"new{i}"
+            rows.append((len(rows), " ".join(changed)))
+    rows.append((None, rows[0][1]))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((tuple(r) for r in shingle_join.similar_components(frame).collect()), key=str)
+    assert got == brute_components(rows)
+
+
 def test_blocks_of_a_group_link_the_same_sets():
     rng = np.random.default_rng(5)
     base = rng.choice(1 << 40, 100, replace=False).astype(np.uint64)
