@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.config import CLUSTER_COLUMNS, MEDIAN_FILL_COLUMNS, PITCH_KEY, TRAIN_END, VAL_END
+from pitchlens.config import CLUSTER_COLUMNS, MEDIAN_FILL_COLUMNS, PITCH_KEY, REGULAR_SEASON, TRAIN_END, VAL_END
 from pitchlens.functions import features as X
 from pitchlens.functions import labels as L
 from pitchlens.plans import inputs
+from pitchlens.sources import history, tables
 from pitchlens.sources.stages import write_stage
 
 LABEL_COLUMNS = (*PITCH_KEY, "game_date", "pitcher", "batter", "target_raw", "y_swing", "y_whiff", "split")
@@ -138,8 +139,8 @@ def complete_cluster_rows(df: DataFrame, columns=CLUSTER_COLUMNS) -> DataFrame:
 
 def standardize_by_pitcher(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sixteen clustering measurements z-scored within each pitcher."""
-    rs = L.filter_game_types(inputs.pitches(spark, tables_dir), ("R",))
-    z = standardize_by_group(complete_cluster_rows(rs), "pitcher")
+    season = history.first_copies(L.filter_game_types(tables.pitch_events(spark, tables_dir), REGULAR_SEASON))
+    z = standardize_by_group(complete_cluster_rows(season), "pitcher")
     return z.select(*PITCH_KEY, "pitcher", *[f"z_{c}" for c in CLUSTER_COLUMNS])
 
 

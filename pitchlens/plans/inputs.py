@@ -28,9 +28,12 @@ def label_season_rows(deduped: DataFrame) -> DataFrame:
     return L.temporal_split(L.label_outcomes(L.drop_non_decisions(rs)))
 
 
-def labeled_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled regular-season decisions. The game type is filtered before the reduction, in the scan."""
-    season = L.filter_game_types(tables.pitch_events(spark, tables_dir), REGULAR_SEASON)
+def labeled_season(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    """Labelled regular-season decisions, optionally from a date on.
+
+    All copies of a pitch agree on game type and date, so both are filtered before the reduction, in the scan.
+    """
+    season = L.filter_game_types(tables.pitch_events(spark, tables_dir), REGULAR_SEASON, since)
     return label_season_rows(history.first_copies(season))
 
 
@@ -74,8 +77,7 @@ def scores(spark: SparkSession, tables_dir: str, version: str = SEASON_MODEL) ->
 def season_scored(spark: SparkSession, tables_dir: str, since=SEASON_START,
                   version: str = SEASON_MODEL) -> DataFrame:
     """2024 regular-season decisions that pass the geometry gate, with their scores."""
-    rows = geometry_gate(labeled_season(spark, tables_dir))
-    rows = rows.filter((F.col("game_date") >= F.lit(since)) & F.col("y_swing").isNotNull())
+    rows = geometry_gate(labeled_season(spark, tables_dir, since)).filter(F.col("y_swing").isNotNull())
     return rows.join(scores(spark, tables_dir, version), list(PITCH_KEY), "inner")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitchlens.plans import evaluation, features, playoffs, season
+from pitchlens.plans import evaluation, features, inputs, playoffs, season
 
 
 def plan(df) -> str:
@@ -23,6 +23,13 @@ def test_season_leaderboard_stays_in_the_jvm(spark, sf01):
     assert text.count("FileScan parquet") <= 6
 
 
+def test_season_filters_reach_the_scan(spark, sf01):
+    text = plan(inputs.season_scored(spark, sf01))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line and "/pitch_events.parquet" in line][0]
+    pushed = scan.split("PushedFilters:")[1]
+    assert "EqualTo(game_type,R)" in pushed and "GreaterThanOrEqual(game_date,2024-01-01)" in pushed
+
+
 def test_feature_scan_reads_only_needed_columns(spark, sf01):
     text = plan(features.game_state_features(spark, sf01))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "ReadSchema" in line][0]

@@ -12,7 +12,7 @@ import time
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pitchlens.plans import ingestion
+from pitchlens.plans import ingestion, inputs
 from pitchlens.sources import extracts, history, tables
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA, PITCH_FIELDS
 from pitchlens.streaming import history_stream
@@ -174,3 +174,10 @@ def test_history_prefers_an_earlier_copy_that_arrives_late(spark, sf001):
         history_stream.merge_batch(batch, path)
     got = history_stream.read_history(spark, path)
     assert got.count() == 50 and got.exceptAll(ev).count() == 0
+
+
+def test_reconciled_fields_equal_a_comparison_with_all_history(spark, sf01):
+    every = ingestion.reconcile_fields(inputs.pitches(spark, sf01), ingestion.second_download(spark, sf01))
+    got = ingestion.reconcile_pitch_fields(spark, sf01)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.collect()))
+    assert got.first().n_compared > 0
