@@ -185,6 +185,16 @@ def test_repeated_passages(docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_earlier_parts_of_a_passage_hide_no_source(spark):
+    passage = invented(40, 60).split()
+    near = [*passage[:30], "changed", *passage[31:]]
+    parts = [passage[:30], passage[30:], passage, near, passage]
+    rows = [(i, " ".join([invented(50 + i, 70), *part, invented(60 + i, 70)])) for i, part in enumerate(parts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(3, 2), (4, 2)} <= {(r.doc_id, r.source_id) for r in found} <= {(3, 2), (4, 2), (4, 3)}
+    assert {(r.first_word, r.n_words, r.source_first_word) for r in found} == {(70, 60, 70)}
+
+
 def test_compact_windows_cover_each_stretch_once():
     hashes = np.random.default_rng(2).permutation(60)
     windows = passages.compact_windows(hashes, 5)
