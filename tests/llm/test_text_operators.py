@@ -195,6 +195,17 @@ def test_earlier_parts_of_a_passage_hide_no_source(spark):
     assert {(r.first_word, r.n_words, r.source_first_word) for r in found} == {(70, 60, 70)}
 
 
+def test_stray_shingles_beside_a_passage_do_not_hide_it():
+    source = np.arange(1, 120)
+    passage = source[20:76].copy()
+    passage[25:30] = range(1001, 1006)
+    before, after = np.arange(2001, 2010), np.arange(3001, 3010)
+    stray = source[100:101]
+    for own, first in ((np.concatenate([passage, after[:8], stray, after]), 0), (np.concatenate([before, stray, before[:8] + 500, passage]), 18)):
+        (a, b, low, high, similarity), = passages.common_passages(own, source)
+        assert (a, b, low, high) == (first, first + 56, 20, 76) and similarity == pytest.approx(51 / 61)
+
+
 def test_compact_windows_cover_each_stretch_once():
     hashes = np.random.default_rng(2).permutation(60)
     windows = passages.compact_windows(hashes, 5)
