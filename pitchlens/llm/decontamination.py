@@ -58,11 +58,12 @@ def if_small(table: DataFrame) -> DataFrame:
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """(item_id, size, item, fingerprint) of each item of at least five words; size counts shingles.
 
-    `item` holds the distinct shingles with their weight: one over how many items have it.
+    `weighted` holds the distinct shingles with their weight: one over how many different items have
+    it. An item stored under several ids counts once.
     """
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), shingles("text").alias("item"))
              .where(F.size("item") > 0).dropDuplicates())
-    weights = items.select(F.explode(F.array_distinct("item")).alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    weights = items.select("item").distinct().select(F.explode(F.array_distinct("item")).alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = (items.select("item_id", "item", F.explode(F.array_distinct("item")).alias("shingle")).join(weights, "shingle")
                 .groupBy("item_id", "item").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted")))
     return staged(weighted.select("item_id", F.size("item").alias("size"), "item", "weighted", simhash(F.col("item")).alias("fingerprint")), "items")
@@ -97,7 +98,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     both = near.join(if_small(items.select("item_id", "size", "weighted")), ["item_id", "size"])
     total = lambda entries: F.aggregate(entries, F.lit(0.0), lambda sum_, e: sum_ + e["weight"])
     shared = F.filter("weighted", lambda e: F.array_contains("window", e["shingle"]))
-    union = total(F.col("weighted")) + F.size(F.array_distinct("window")) - F.size(shared)
+    # Shingles that only the window has weigh as much as the item's do on average.
+    only_window = (F.size(F.array_distinct("window")) - F.size(shared)) / F.size("weighted")
+    union = total(F.col("weighted")) * (1 + only_window)
     return (both.select("doc_id", "item_id", F.col("start").alias("start_word"), (total(shared) / union).alias("similarity"))
             .where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("start"))).alias("best"))

@@ -177,6 +177,18 @@ def test_benchmark_passages_are_found(spark, no_docs):
     assert decontamination.contaminated(no_docs, bench).count() == 0
 
 
+def test_changed_benchmark_passages_are_found_if_items_share_text(spark):
+    twice, instruction = invented(70, 60), invented(71, 20)
+    tasks = [f"{instruction} {invented(72 + i, 40)}" for i in range(3)]
+    changed = lambda text, at: " ".join("changed" if i == at else word for i, word in enumerate(text.split()))
+    own_task = f"{instruction} {invented(80, 40)}"
+    frame = spark.createDataFrame([(1, changed(twice, 30)), (2, changed(tasks[0], 40)), (3, changed(tasks[1], 10)), (4, own_task)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, twice), (2, twice), *((3 + i, task) for i, task in enumerate(tasks))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.contaminated(frame, bench).collect()}
+    assert set(got) == {(1, 1), (1, 2), (2, 3), (3, 4)}
+    assert got[1, 1] == pytest.approx(51 / 61)
+
+
 def test_repeated_passages(docs, no_docs):
     got = {(r.doc_id, r.source_id): r for r in passages.repeated_passages(docs).collect()}
     assert {(2, 1), (3, 1), (11, 1)} <= set(got) and not {i for pair in got for i in pair} & {4, 5, 6, 7, 8, 9, 10, 12}
