@@ -34,7 +34,7 @@ CACHED_WORDS = 1 << 20
 BATCH_BYTES = 8 << 20
 SLICE_CHARS = 1 << 20
 #: What the tokenizer encodes separately, in lower case.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
