@@ -55,7 +55,7 @@ class WordEncoder(dict):
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii():
+        if word.isascii() and word.isprintable():
             ids = [token.id for token in self.merge(word)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
