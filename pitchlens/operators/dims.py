@@ -63,13 +63,14 @@ def attach_names(df: DataFrame, cache: DataFrame, events: DataFrame, id_col: str
     """`df` with a display name per id, keeping its rows (one name per id).
 
     Precedence: the cached full name (trimmed, if not blank), then the latest listed
-    name on the pitch rows reordered to First Last, then `Pitcher <id>`. The names are
-    joined onto `df` itself, so the plan that produced `df` runs once.
+    name on the pitch rows reordered to First Last, then `Pitcher <id>`. Only pitch rows of ids
+    without a cached name are aggregated; `df` should be a written table, as it is read for those ids too.
     """
     cached = cache.select(F.col("player_id").alias(id_col),
                           blank_to_null(F.col("full_name")).alias("_cached"))
-    listed_rows = events.withColumn("_listed", blank_to_null(F.col("player_name")))
-    listed = latest_attribute(listed_rows.withColumnRenamed("pitcher", id_col), id_col,
+    unnamed = df.select(id_col).join(cached.filter(F.col("_cached").isNotNull()), id_col, "left_anti")
+    listed_rows = events.withColumnRenamed("pitcher", id_col).join(unnamed, id_col, "left_semi")
+    listed = latest_attribute(listed_rows.withColumn("_listed", blank_to_null(F.col("player_name"))), id_col,
                               "_listed", "_latest")
     out = df.join(cached, id_col, "left").join(listed, id_col, "left")
     name = F.coalesce(F.col("_cached"), listed_to_display(F.col("_latest")),

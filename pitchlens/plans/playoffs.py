@@ -64,12 +64,20 @@ def playoff_leaderboard(spark: SparkSession, tables_dir: str,
                         min_pitches: int = PLAYOFF_MIN_PITCHES) -> DataFrame:
     """Playoff pitchers ranked by whiff skill, with season workload; table written."""
     board = write_stage(build_playoff_leaderboard(spark, tables_dir, min_pitches), "playoff_leaderboard")
-    documents.export_leaderboard(
-        board, {"season": 2024, "min_pitches": min_pitches, "period": "playoffs"},
-        season.RATE_COLUMNS, name="pitchers_playoffs")
+    documents.publish(spark, [playoff_document(board, min_pitches)])
     return board
 
 
+def playoff_document(board: DataFrame, min_pitches: int = PLAYOFF_MIN_PITCHES) -> documents.Document:
+    header = {"season": 2024, "period": "playoffs", "min_pitches": min_pitches}
+    return documents.leaderboard("pitchers_playoffs", board, header, season.RATE_COLUMNS)
+
+
+def comparison_document(comparison: DataFrame) -> documents.Document:
+    header = {"rs_min_pitches": SEASON_MIN_PITCHES, "po_min_pitches": PLAYOFF_MIN_PITCHES}
+    return documents.leaderboard("playoff_comparison", comparison, header, ("rs_skill", "po_skill", "skill_delta"), order="rank")
+
+
 def compare(rs: DataFrame, po: DataFrame) -> DataFrame:
     """Pitchers on both boards: rounded skills, delta, category and mover rank."""
     r = rs.select("pitcher_id", F.col("n_pitches").alias("rs_pitches"),
@@ -82,25 +90,22 @@ def compare(rs: DataFrame, po: DataFrame) -> DataFrame:
     both = both.withColumns({"skill_delta": F.bround("_delta", 4), "category": delta_category(F.col("_delta"))})
     order = [F.abs(F.col("skill_delta")).desc(), F.col("_po_raw").desc(), F.col("po_pitches").desc(),
              F.col("pitcher_id").asc()]
-    both = both.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    both = skill.number_rows(both, order, "rank")
     return both.select("rank", "pitcher_id", "name", "team", "rs_pitches", "po_pitches", "rs_skill",
                        "po_skill", "skill_delta", "category", "confidence")
 
 
-def _boards(spark: SparkSession, tables_dir: str):
-    rs = season.compute_season_leaderboard(spark, tables_dir)
-    po = build_playoff_leaderboard(spark, tables_dir)
-    return rs, po
+def boards(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The season and the playoff leaderboard, written, so that several readers share one run."""
+    return (write_stage(season.compute_season_leaderboard(spark, tables_dir), "season_leaderboard"),
+            write_stage(build_playoff_leaderboard(spark, tables_dir), "playoff_leaderboard"))
 
 
 def playoff_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playoff against season whiff skill for pitchers qualified in both; document written."""
-    rs, po = _boards(spark, tables_dir)
+    rs, po = boards(spark, tables_dir)
     out = write_stage(compare(rs, po), "playoff_comparison")
-    documents.export_leaderboard(out, {"rs_min_pitches": SEASON_MIN_PITCHES,
-                                       "po_min_pitches": PLAYOFF_MIN_PITCHES},
-                                 ("rs_skill", "po_skill", "skill_delta"), order_col="rank",
-                                 name="playoff_comparison")
+    documents.publish(spark, [comparison_document(out)])
     return out
 
 
@@ -115,14 +120,20 @@ def movers(comparison: DataFrame, k: int = 5) -> DataFrame:
 
 def top_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Biggest playoff risers and fallers by mover rank."""
-    rs, po = _boards(spark, tables_dir)
+    rs, po = boards(spark, tables_dir)
     return movers(compare(rs, po), k)
 
 
 def publication_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline totals of the published pages; metadata document written."""
-    rs, po = _boards(spark, tables_dir)
-    comparison = compare(rs, po)
+    """Headline totals of the published pages; metadata document published."""
+    rs, po = boards(spark, tables_dir)
+    out = headline_totals(spark, tables_dir, rs, po, compare(rs, po))
+    documents.publish(spark, [documents.summary("metadata", out)])
+    return out
+
+
+def headline_totals(spark: SparkSession, tables_dir: str, rs: DataFrame, po: DataFrame, comparison: DataFrame) -> DataFrame:
+    """One written row: players, pitches and swings of the boards, and the thresholds that apply."""
     po_rows = inputs.playoff_scored(spark, tables_dir)
     po_all = skill.whiff_skill_aggregate(po_rows, ["pitcher"]).filter(F.col("n_swings") >= 1)
     key = "_one"
@@ -143,8 +154,7 @@ def publication_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("po_swings"), F.lit(0)).cast("long").alias("po_swings"),
         F.col("compared").cast("long"),
         F.lit(SEASON_MIN_PITCHES).alias("rs_min_pitches"), F.lit(PLAYOFF_MIN_PITCHES).alias("po_min_pitches"))
-    documents.write_summary(out, "metadata")
-    return out
+    return write_stage(out, "publication_totals")
 
 
 def refresh_playoff_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Publishing jobs: leaderboard, pitch-type and zone documents, pitcher pages, manifests.
 
-Documents are folded from tables already aggregated to one row per pitcher, and
-written as JSON under the stage folder's `documents/`. Per-pitcher structures are
-built with grouped `collect_list` on (pitcher, ...) keys, so each pitcher's page
-is assembled in parallel with the others.
+Documents are written from tables already aggregated to one row per pitcher, with one line of JSON
+per pitcher, and what a job returns is read back from them.
 """
 
 from __future__ import annotations
@@ -17,53 +15,96 @@ from pitchlens.plans import clusters, inputs, modelling, playoffs, season
 from pitchlens.sources.stages import write_stage
 
 
+MEASURES = "n_pitches: long, n_swings: long, whiff_rate: double, expected: double, skill: double"
+BOARD_ENTRY = ("position int, pitcher_id long, n_pitches long, n_swings long, actual_whiff_rate double, "
+               "expected_whiff_rate double, whiff_skill double")
+COMPARISON_ENTRY = "rank int, pitcher_id long, po_pitches long, skill_delta double"
+
+
+def _places(board: DataFrame) -> DataFrame:
+    return board.select(F.col("pitcher_id").alias("pitcher"), F.col("position").alias("place"))
+
+
+def type_document(spark: SparkSession, tables_dir: str, board: DataFrame) -> documents.Document:
+    stats = write_stage(season.pitch_type_breakdown(spark, tables_dir, board), "pitch_type_breakdown")
+    return documents.by_pitch_type("pitchers_by_type", {"season": 2024}, stats, _places(board))
+
+
+def zone_document(spark: SparkSession, tables_dir: str, board: DataFrame) -> documents.Document:
+    cells = write_stage(season.zone_breakdown(spark, tables_dir, board), "zone_breakdown")
+    return documents.by_zone("pitchers_by_zone", {"season": 2024}, cells, _places(board))
+
+
 def publish_leaderboard_document(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season, playoff and comparison leaderboards as documents; one row per document."""
-    rs = write_stage(season.compute_season_leaderboard(spark, tables_dir), "season_leaderboard")
-    po = write_stage(playoffs.build_playoff_leaderboard(spark, tables_dir), "playoff_leaderboard")
-    cmp = write_stage(playoffs.compare(rs, po), "playoff_comparison")
-    docs = [
-        ("pitchers_2024", documents.export_leaderboard(
-            rs, {"season": 2024, "period": "regular_season", "min_pitches": 250}, season.RATE_COLUMNS,
-            name="pitchers_2024"), rs),
-        ("pitchers_playoffs", documents.export_leaderboard(
-            po, {"season": 2024, "period": "playoffs", "min_pitches": 50}, season.RATE_COLUMNS,
-            name="pitchers_playoffs"), po),
-        ("playoff_comparison", documents.export_leaderboard(
-            cmp, {"rs_min_pitches": 250, "po_min_pitches": 50}, ("rs_skill", "po_skill", "skill_delta"),
-            order_col="rank", name="playoff_comparison"), cmp),
-    ]
-    out = None
-    for name, doc, board in docs:
-        n = board.agg(F.count(F.lit(1)).alias("n_entries")).withColumn("_k", F.lit(1))
-        row = doc.withColumn("_k", F.lit(1)).join(n, "_k").select(
-            F.lit(name).alias("name"), "n_entries", F.col("document").alias("json"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Publish the season, playoff and comparison leaderboards; returns (name, entry) as written."""
+    rs, po = playoffs.boards(spark, tables_dir)
+    comparison = write_stage(playoffs.compare(rs, po), "playoff_comparison")
+    published = [season.season_document(rs), playoffs.playoff_document(po), playoffs.comparison_document(comparison)]
+    documents.publish(spark, published)
+    parts = [documents.entry_texts(spark, d.name).select(F.lit(d.name).alias("name"), "entry") for d in published]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def read_types(spark: SparkSession) -> DataFrame:
+    """(pitcher, types) of the published pitch-type document."""
+    return documents.read_map(spark, "pitchers_by_type", f"map<string, struct<{MEASURES}>>").withColumnRenamed("value", "types")
+
+
+def read_zones(spark: SparkSession) -> DataFrame:
+    """(pitcher, zones) of the published zone document."""
+    return documents.read_map(spark, "pitchers_by_zone", "array<array<double>>").withColumnRenamed("value", "zones")
 
 
 def publish_type_document(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per pitcher: map pitch type -> counts and rates; the whole map is written as one document."""
-    board = season.compute_season_leaderboard(spark, tables_dir)
-    stats = write_stage(season.pitch_type_breakdown(spark, tables_dir, board), "pitch_type_breakdown")
-    documents.export_by_type(stats, name="pitchers_by_type")
-    entry = F.struct(F.col("pitch_type"), F.struct(
-        "n_pitches", "n_swings", documents.round4("whiff_rate").alias("whiff_rate"),
-        documents.round4("expected").alias("expected"), documents.round4("skill").alias("skill")))
-    return stats.groupBy("pitcher").agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("types"))
+    """Per pitcher: map pitch type -> counts and rates, as read back from the published document."""
+    board = write_stage(season.compute_season_leaderboard(spark, tables_dir), "season_leaderboard")
+    documents.publish(spark, [type_document(spark, tables_dir, board)])
+    return read_types(spark)
 
 
 def publish_zone_document(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per pitcher: nine [n, swings, rate, expected, skill] arrays in zone order; document written."""
-    board = season.compute_season_leaderboard(spark, tables_dir)
-    dense = write_stage(season.zone_breakdown(spark, tables_dir, board), "zone_breakdown")
-    documents.export_by_zone(dense, name="pitchers_by_zone")
-    order = F.array_position(F.array(*[F.lit(z) for z in ZONE_ORDER]), F.col("zone_id"))
-    cell = F.struct(order.alias("_o"), F.array(
-        F.col("n_pitches").cast("double"), F.col("n_swings").cast("double"), documents.round4("whiff_rate"),
-        documents.round4("expected"), documents.round4("skill")).alias("_v"))
-    per = dense.groupBy("pitcher").agg(F.sort_array(F.collect_list(cell)).alias("_c"))
-    return per.select("pitcher", F.transform("_c", lambda c: c["_v"]).alias("zones"))
+    """Per pitcher: nine [n, swings, rate, expected, skill] in zone order, as read back from the published document."""
+    board = write_stage(season.compute_season_leaderboard(spark, tables_dir), "season_leaderboard")
+    documents.publish(spark, [zone_document(spark, tables_dir, board)])
+    return read_zones(spark)
+
+
+def publish_site_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every document of the season at once; returns their entries as read back.
+
+    The documents are the season and playoff leaderboards, their comparison, the pitch types and the
+    zones of each pitcher, and the headline totals. Measures that a document lacks are null.
+    """
+    rs, po = playoffs.boards(spark, tables_dir)
+    comparison = write_stage(playoffs.compare(rs, po), "playoff_comparison")
+    totals = playoffs.headline_totals(spark, tables_dir, rs, po, comparison)
+    boards = {"overall": season.season_document(rs), "playoffs": playoffs.playoff_document(po)}
+    compared = playoffs.comparison_document(comparison)
+    documents.publish(spark, [*boards.values(), compared, type_document(spark, tables_dir, rs),
+                              zone_document(spark, tables_dir, rs), documents.summary("metadata", totals)])
+
+    def entries(document: str, rows: DataFrame, *columns) -> DataFrame:
+        names = ("pitcher_id", "item", "place", "n_pitches", "n_swings", "whiff_rate", "expected", "skill")
+        kinds = ("long", "string", "int", "long", "long", "double", "double", "double")
+        return rows.select(F.lit(document).alias("document"), *[(F.lit(None) if c is None else c).cast(kind).alias(name)
+                                                                for c, name, kind in zip(columns, names, kinds)])
+
+    col, every = F.col, F.lit("all")
+    parts = [entries(name, documents.read_list(spark, d.name, BOARD_ENTRY), col("pitcher_id"), every, col("position"), col("n_pitches"),
+                     col("n_swings"), col("actual_whiff_rate"), col("expected_whiff_rate"), col("whiff_skill"))
+             for name, d in boards.items()]
+    parts.append(entries("comparison", documents.read_list(spark, compared.name, COMPARISON_ENTRY), col("pitcher_id"), every,
+                         col("rank"), col("po_pitches"), None, None, None, col("skill_delta")))
+    types = read_types(spark).select("pitcher", F.explode("types").alias("item", "m"))
+    parts.append(entries("pitch_type", types, col("pitcher"), col("item"), None, *[col(f"m.{c}") for c in (
+        "n_pitches", "n_swings", "whiff_rate", "expected", "skill")]))
+    zones = read_zones(spark).select("pitcher", F.posexplode("zones").alias("number", "m"))
+    zone_id = F.get(F.array(*[F.lit(z) for z in ZONE_ORDER]), col("number"))
+    parts.append(entries("zone", zones, col("pitcher"), zone_id, None, *[col("m")[i] for i in range(5)]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def pitch_type_names() -> F.Column:
@@ -90,7 +131,7 @@ def profiles(board: DataFrame, types: DataFrame, zones: DataFrame) -> DataFrame:
 
 def pitcher_profile(spark: SparkSession, tables_dir: str, pitcher_id: int | None = None) -> DataFrame:
     """The pitcher page of one pitcher, or of every season pitcher when no id is given."""
-    board = season.compute_season_leaderboard(spark, tables_dir)
+    board = write_stage(season.compute_season_leaderboard(spark, tables_dir), "season_leaderboard")
     if pitcher_id is not None:
         board = board.filter(F.col("pitcher_id") == pitcher_id)
     types = season.pitch_type_breakdown(spark, tables_dir, board)

@@ -36,8 +36,7 @@ def build_leaderboard(spark: SparkSession, tables_dir: str, rows: DataFrame, min
         F.col("pitcher").alias("pitcher_id"), "n_pitches", "n_swings",
         F.col("actual").alias("actual_whiff_rate"), F.col("expected").alias("expected_whiff_rate"),
         F.col("skill").alias("whiff_skill"), "team")
-    board = skill.average_rank_percentile(board, "whiff_skill")
-    board = skill.number_rows(board, skill.leaderboard_order())
+    board = skill.rank_players(board, skill.leaderboard_order(), "whiff_skill")
     return dims.attach_names(board, tables.player_names(spark, tables_dir), tables.pitch_events(spark, tables_dir))
 
 
@@ -52,12 +51,21 @@ def season_leaderboard(spark: SparkSession, tables_dir: str,
                        min_pitches: int = SEASON_MIN_PITCHES) -> DataFrame:
     """Regular-season pitchers ranked by whiff skill; table written, document published."""
     board = write_stage(compute_season_leaderboard(spark, tables_dir, min_pitches), "season_leaderboard")
-    documents.export_leaderboard(
-        board, {"season": 2024, "min_pitches": min_pitches, "period": "regular_season"},
-        RATE_COLUMNS, name="pitchers_2024")
+    documents.publish(spark, [season_document(board, min_pitches)])
     return board
 
 
+def season_document(board: DataFrame, min_pitches: int = SEASON_MIN_PITCHES) -> documents.Document:
+    header = {"season": 2024, "period": "regular_season", "min_pitches": min_pitches}
+    return documents.leaderboard("pitchers_2024", board, header, RATE_COLUMNS)
+
+
+def sort_leaderboard(spark: SparkSession, tables_dir: str, column: str = "team", ascending: bool = True) -> DataFrame:
+    """The season leaderboard numbered (`place`) by any of its columns, as a browsing user would sort it."""
+    board = compute_season_leaderboard(spark, tables_dir)
+    return skill.sort_leaderboard(board, column, ascending).select("place", *BOARD_COLUMNS)
+
+
 def _board_pitchers(board: DataFrame) -> DataFrame:
     return board.select(F.col("pitcher_id").alias("pitcher"))
 
@@ -170,9 +178,9 @@ def summarize_skill(board: DataFrame) -> DataFrame:
 
 
 def skill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary statistics of season whiff skill; summary document written."""
-    out = summarize_skill(compute_season_leaderboard(spark, tables_dir))
-    documents.write_summary(out, "skill_summary")
+    """Summary statistics of season whiff skill; summary document published."""
+    out = write_stage(summarize_skill(compute_season_leaderboard(spark, tables_dir)), "skill_summary")
+    documents.publish(spark, [documents.summary("skill_summary", out)])
     return out
 
 

@@ -25,16 +25,25 @@ FIRST, LAST = "first", "last"
 
 
 def arrival_order(keep: str = FIRST) -> list[Column]:
+    """Rows without a load time, which come from files outside the downloads, count as the last arrivals."""
     if keep == FIRST:
-        return [F.col("loaded_at").asc(), F.col("extract_id").asc()]
+        return [F.col("loaded_at").asc_nulls_last(), F.col("extract_id").asc()]
     if keep == LAST:
         return [F.col("loaded_at").desc(), F.col("extract_id").desc()]
     raise ValueError(f"keep must be {FIRST!r} or {LAST!r}, not {keep!r}")
 
 
-def dedupe_pitches(df: DataFrame, keep: str = FIRST, key=PITCH_KEY) -> DataFrame:
-    """One row per pitch key: the first or last arrival, every column unchanged."""
-    w = Window.partitionBy(*key).orderBy(*arrival_order(keep))
+def arrival_key() -> Column:
+    """A value that is smaller the earlier a row arrived."""
+    return F.struct(F.col("loaded_at").isNull().alias("outside"), "loaded_at", "extract_id")
+
+
+def dedupe_pitches(df: DataFrame, keep: str = FIRST, key=PITCH_KEY, then: tuple[str, ...] = ()) -> DataFrame:
+    """One row per pitch key: the first or last arrival, every column unchanged.
+
+    Of rows that arrived together, the first by the columns `then` stays.
+    """
+    w = Window.partitionBy(*key).orderBy(*arrival_order(keep), *then)
     return df.withColumn("_arrival", F.row_number().over(w)).filter("_arrival = 1").drop("_arrival")
 
 
@@ -42,53 +51,39 @@ def first_copies(df: DataFrame) -> DataFrame:
     return dedupe_pitches(df, FIRST)
 
 
+#: Numeric types from narrow to wide; a column takes the widest that any batch has.
+NUMERIC_WIDTHS = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.DoubleType())
+
+
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """A type that holds the values of both: the wider of two numbers, else text."""
+    if a == b:
+        return a
+    if a in NUMERIC_WIDTHS and b in NUMERIC_WIDTHS:
+        return max(a, b, key=NUMERIC_WIDTHS.index)
+    return T.StringType()
+
+
 def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Union-all by column name of batches whose schemas may differ.
+    """Union-all by column name of batches whose columns may differ.
 
-    A column present in several batches with different types takes the type of the
-    oldest batch that has it; where that cast would lose the values (a string that is
-    not a number), the column becomes a string in every batch. Missing columns are
-    null.
+    Columns stand in the order in which batches bring them. A batch that lacks a column has nulls
+    there. Types that differ become their `common_type`.
     """
     if not dfs:
         raise ValueError("union_batches needs at least one DataFrame")
     target: dict[str, T.DataType] = {}
     for df in dfs:
         for f in df.schema.fields:
-            if f.name not in target:
-                target[f.name] = f.dataType
-            elif target[f.name] != f.dataType:
-                older, newer = target[f.name], f.dataType
-                numeric = (T.NumericType,)
-                if isinstance(older, numeric) and isinstance(newer, numeric):
-                    continue
-                if isinstance(older, T.StringType):
-                    continue
-                target[f.name] = T.StringType()
-    aligned = []
-    for df in dfs:
-        cols = []
-        for f in df.schema.fields:
-            want = target[f.name]
-            cols.append(F.col(f.name).cast(want).alias(f.name) if f.dataType != want else F.col(f.name))
-        aligned.append(df.select(*cols))
+            target[f.name] = common_type(target.get(f.name, f.dataType), f.dataType)
+    aligned = [df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in target.items()])
+               for df in dfs]
     out = aligned[0]
     for df in aligned[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
+        out = out.unionByName(df)
     return out
 
 
-def extend_history(history: DataFrame | None, new: DataFrame, keep: str = FIRST) -> DataFrame:
-    """Add new extract rows to a stored history without duplicating pitches.
-
-    With first-arrival order the merge is idempotent and order-free: a copy already
-    in the history always wins against a later copy of the same pitch, and merging
-    rows that are already there returns the same history.
-    """
-    combined = new if history is None else union_batches(history, new)
-    return dedupe_pitches(combined, keep)
-
-
 def playoff_rows(df: DataFrame, since=SEASON_START) -> DataFrame:
     """Rows of playoff rounds on or after `since`; a null game type is not a playoff."""
     return df.filter(F.col("game_type").isin(*PLAYOFF_ROUNDS) & (F.col("game_date") >= F.lit(since)))

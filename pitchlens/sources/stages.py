@@ -72,37 +72,6 @@ def write_stage(df: DataFrame, name: str, partition_by=None, mode: str = "overwr
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    """Write a new version folder of a table that a job also reads, and return it.
-
-    A job that merges new rows into a table cannot overwrite the files its own plan
-    reads, so each merge writes `<name>/v=<id>` and marks it current.
-    """
-    spark = df.sparkSession
-    base = stage_path(spark, name)
-    version = f"v={uuid.uuid4().hex}"
-    path = os.path.join(base, version)
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(base, "_current"))
-    return spark.read.parquet(path)
-
-
-def read_current(spark: SparkSession, name: str):
-    """The current version of a table written by `write_version`, or None."""
-    base = stage_path(spark, name)
-    try:
-        row = spark.read.text(os.path.join(base, "_current")).first()
-    except Exception:
-        return None
-    if row is None:
-        return None
-    return spark.read.parquet(os.path.join(base, row[0]))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the storage the session writes to."""
     jvm = spark.sparkContext._jvm

@@ -75,19 +75,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def scan_pitches(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Read a pitch-grain Parquet table, keeping the requested columns that exist.
-
-    Absent requested columns are skipped rather than raising, so one reader serves
-    tables written at different stages (raw, labeled, featured).
-    """
-    df = spark.read.parquet(path)
-    if columns is None:
-        return df
-    present = [c for c in columns if c in df.columns]
-    return df.select(*present)
-
-
 def pitch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pitch_events")
 

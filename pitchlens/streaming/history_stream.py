@@ -8,10 +8,8 @@ the order files arrive in, on batching, or on a batch being replayed after a
 failure. Late rows (a game date far before the load time) are merged like any
 other; nothing is dropped by a watermark.
 
-The stored table only grows: a merge appends the rows whose pitch is new, or which arrived
-earlier than the stored copy, in one committed write. Readers reduce the few superseded copies.
-No file is ever replaced or deleted, so a merge that stops at any point leaves the history as
-it was, a replay appends only what is missing, and results already returned stay readable.
+The history only grows (see `pitchlens.sources.pitch_store`), so a merge that stops at any point
+leaves it as it was, and a replay appends only what is missing.
 The stream's progress lives in its checkpoint folder, so a restart resumes with the next
 unprocessed file.
 """
@@ -21,32 +19,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchlens.config import PITCH_KEY
-from pitchlens.sources import history
-from pitchlens.sources.stages import checkpoint_root, path_exists, source_tag, stage_path
+from pitchlens.sources import pitch_store
+from pitchlens.sources.stages import checkpoint_root, source_tag, stage_path
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
 
-HISTORY_COLUMNS = tuple(f.name for f in PITCH_EVENTS_SCHEMA.fields)
-
-
-def merge_batch(batch: DataFrame, history_path: str) -> None:
-    """Append the rows of `batch` that the stored history lacks, or has only a later copy of."""
-    spark = batch.sparkSession
-    rows = history.dedupe_pitches(batch.select(*HISTORY_COLUMNS), history.FIRST)
-    if path_exists(spark, history_path):
-        arrival = F.struct("loaded_at", "extract_id")
-        stored = (_stored(spark, history_path).groupBy(*PITCH_KEY).agg(F.min(arrival).alias("_arrival"))
-                  .select(*[F.col(c).alias(f"_stored_{c}") for c in PITCH_KEY], "_arrival"))
-        same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in PITCH_KEY]
-        rows = (rows.join(stored, same, "left").filter(F.col("_arrival").isNull() | (arrival < F.col("_arrival")))
-                .select(*HISTORY_COLUMNS))
-        if rows.isEmpty():
-            return
-    rows.write.mode("append").parquet(history_path)
-
-
 def stream_history(spark: SparkSession, source_glob: str, name: str | None = None,
                    max_files_per_trigger: int = 1, available_now: bool = True):
     """Start (or resume) the stream from `source_glob` into the history; returns the query."""
@@ -56,24 +33,15 @@ def stream_history(spark: SparkSession, source_glob: str, name: str | None = Non
     events = (spark.readStream.schema(PITCH_EVENTS_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
     writer = (events.writeStream.foreachBatch(
-        lambda df, bid: merge_batch(df, history_path))
+        lambda df, bid: pitch_store.merge(df, history_path))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(), history_path
 
 
-def _stored(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.schema(PITCH_EVENTS_SCHEMA).parquet(history_path)
-
-
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The history: one row per pitch, its first arrival."""
-    return history.dedupe_pitches(_stored(spark, history_path), history.FIRST)
-
-
 def stream_pitch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream pitch_events into the deduplicated history and return the history."""
     source = os.path.join(tables_dir, "pitch_events*.parquet")
     query, path = stream_history(spark, source)
     query.awaitTermination()
-    return read_history(spark, path)
+    return pitch_store.read(spark, path)

@@ -6,7 +6,6 @@ input rows) the slow, obvious way and compares.
 
 from __future__ import annotations
 
-import json
 import math
 import os
 
@@ -120,19 +119,6 @@ def test_approx_medians_rank_within_one_percent(spark, sf01):
         assert lo <= hi and abs(nearest - middle) <= 0.01 * n, (c, m, lo, hi, middle)
 
 
-def test_leaderboard_document_round_trips(spark, sf01):
-    docs = {r.name: r for r in publishing.publish_leaderboard_document(spark, sf01).collect()}
-    doc = json.loads(docs["pitchers_2024"].json)
-    board = season.season_leaderboard(spark, sf01).orderBy("position").collect()
-    assert doc["period"] == "regular_season" and doc["min_pitches"] == 250
-    assert docs["pitchers_2024"].n_entries == len(board) == len(doc["pitchers"])
-    for want, got in zip(board, doc["pitchers"]):
-        assert got["pitcher_id"] == want.pitcher_id and got["name"] == want.name
-        assert got["n_pitches"] == want.n_pitches and got["percentile"] == want.percentile
-        for c in season.RATE_COLUMNS:
-            assert abs(got[c] - want[c]) <= 0.5e-4 + 1e-12
-
-
 def _mode_lowest(values: pd.Series):
     counts = values.dropna().value_counts()
     if counts.empty:

@@ -118,7 +118,7 @@ def test_first_and_last_copy(spark):
     df = pitches(spark, [old, new]).withColumn("pitch_number", F.lit(1))
     assert history.dedupe_pitches(df, history.FIRST).first().description == "ball"
     assert history.dedupe_pitches(df, history.LAST).first().description == "called_strike"
-    again = history.extend_history(history.dedupe_pitches(df), df)
+    again = history.dedupe_pitches(history.union_batches(history.dedupe_pitches(df), df))
     assert again.count() == 1 and again.first().extract_id == "a"
 
 

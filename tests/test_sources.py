@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pitchlens.plans import ingestion, inputs
-from pitchlens.sources import extracts, history, tables
+from pitchlens.sources import extracts, history, pitch_store, tables
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA, PITCH_FIELDS
 from pitchlens.streaming import history_stream
 
@@ -88,11 +88,12 @@ def test_parse_handmade_files(spark):
     assert report["f3"].n_rows == 0 and report["f4"].n_rows == 0 and report["f1"].n_quarantined == 1
 
 
-def test_row_gap_verdicts():
-    def verdict(a, b):
-        gap = abs(a - b) / max(a, 1)
-        return "pass" if gap <= 0.01 else "warn" if gap <= 0.05 else "fail"
-    assert [verdict(1000, b) for b in (990, 950, 949)] == ["pass", "warn", "fail"]
+def test_row_gap_verdicts(spark):
+    cases = {(1000, 1000): "pass", (1000, 990): "pass", (1000, 989): "warn", (1000, 950): "warn", (1000, 949): "fail",
+             (1000, 1011): "warn", (0, 0): "pass", (0, 1): "fail"}
+    gap = ingestion.row_gap(F.col("a"), F.col("b"))
+    rows = spark.createDataFrame(list(cases), "a long, b long").select("a", "b", ingestion.gap_verdict(gap).alias("verdict"))
+    assert {(r.a, r.b): r.verdict for r in rows.collect()} == cases
 
 
 def test_reconcile_fields_tolerance(spark):
@@ -126,7 +127,7 @@ def test_stream_survives_restart(spark, sf001):
     q2, path2 = history_stream.stream_history(spark, glob, name=f"restart-{os.path.basename(scratch)}",
                                               max_files_per_trigger=2)
     q2.awaitTermination()
-    got = history_stream.read_history(spark, path2)
+    got = pitch_store.read(spark, path2)
     want = history.first_copies(tables.pitch_events(spark, sf001))
     assert got.count() == want.count()
     assert got.select(*PITCH_EVENTS_SCHEMA.fieldNames()).exceptAll(want).count() == 0
@@ -171,8 +172,8 @@ def test_history_prefers_an_earlier_copy_that_arrives_late(spark, sf001):
     ev = history.first_copies(tables.pitch_events(spark, sf001)).orderBy("game_pk", "at_bat_number", "pitch_number").limit(50)
     later = ev.withColumn("loaded_at", F.expr("loaded_at + interval 1 day")).withColumn("description", F.lit("made up"))
     for batch in (later, ev, later):
-        history_stream.merge_batch(batch, path)
-    got = history_stream.read_history(spark, path)
+        pitch_store.merge(batch, path)
+    got = pitch_store.read(spark, path)
     assert got.count() == 50 and got.exceptAll(ev).count() == 0
 
 
@@ -181,3 +182,59 @@ def test_reconciled_fields_equal_a_comparison_with_all_history(spark, sf01):
     got = ingestion.reconcile_pitch_fields(spark, sf01)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.collect()))
     assert got.first().n_compared > 0
+
+
+KEY = ("game_pk", "at_bat_number", "pitch_number")
+
+
+def test_csv_batch_extends_the_history(spark, sf01):
+    got = ingestion.extend_history_with_csv(spark, sf01)
+    stored = {tuple(r[c] for c in KEY): r for r in history.first_copies(tables.pitch_events(spark, sf01)).collect()}
+    lines = tables.extract_lines(spark, sf01)
+    added = {}
+    for r in extracts.parse_extract_lines(lines, extra_text=ingestion.FILE_COLUMNS).filter("date_ok").orderBy("extract_id", "line_no").collect():
+        key = tuple(r[c] for c in KEY)
+        if key not in stored:
+            added.setdefault(key, r)
+    rows = {tuple(r[c] for c in KEY): r for r in got.collect()}
+    assert added and len(rows) == got.count() and set(rows) == set(stored) | set(added)
+    for key, r in rows.items():
+        want = (stored.get(key) or added[key]).asDict()
+        assert {c: str(v) for c, v in r.asDict().items()} == {c: str(want.get(c)) for c in got.columns}
+    again = ingestion.extend_history_with_csv(spark, sf01)
+    assert set(again.inputFiles()) == set(got.inputFiles())
+
+
+def made_up_pitches(spark, rows, columns="game_pk long, game_date date, at_bat_number int, pitch_number int, extract_id string, loaded_at timestamp"):
+    day = lambda n: dt.date(2024, 5, 1) + dt.timedelta(days=n)
+    return spark.createDataFrame([(game, day(n), 1, *rest) for game, n, *rest in rows], columns)
+
+
+def test_merge_reads_only_the_dates_that_hold_its_games(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="history-dates-"), "pitches")
+    rows = [(n, n, 1, "a", dt.datetime(2024, 6, 1)) for n in range(20)]
+    pitch_store.merge(made_up_pitches(spark, rows), folder)
+    damaged = [f for f in pitch_store.stored_rows(spark, folder).inputFiles() if "2024-05-01" in f]
+    with open(damaged[0].removeprefix("file://"), "wb") as file:
+        file.write(b"made unreadable for this test")
+    week = [(n, n, p, "b", dt.datetime(2024, 6, 2)) for n in range(5, 10) for p in (1, 2)]
+    pitch_store.merge(made_up_pitches(spark, week), folder)
+    got = pitch_store.stored_rows(spark, folder, [dt.date(2024, 5, 1) + dt.timedelta(days=n) for n in range(1, 20)])
+    assert sorted((r.game_pk, r.pitch_number, r.extract_id) for r in got.collect()) == sorted(
+        [(n, 1, "a") for n in range(1, 20)] + [(n, 2, "b") for n in range(5, 10)])
+
+
+def test_history_takes_new_columns_and_wider_types(spark):
+    base = "game_pk {}, game_date date, at_bat_number int, pitch_number int, {} extract_id string, loaded_at timestamp"
+    batches = [made_up_pitches(spark, [(1, 0, 1, 95, "a", dt.datetime(2024, 6, 1)), (2, 0, 1, 96, "a", None)], base.format("long", "speed int,")),
+               made_up_pitches(spark, [(2, 0, 1, 90.5, "x", "b", None), (3, 1, 1, 90.5, "y", "b", None)], base.format("long", "speed double, note string,")),
+               made_up_pitches(spark, [(4, 1, 1, "c", None), (None, 1, 1, "c", None), (None, 1, 1, "d", None)], base.format("long", ""))]
+    results = []
+    for order in ((0, 1, 2), (2, 1, 0), (1, 0, 2, 1, 0)):
+        folder = os.path.join(tempfile.mkdtemp(prefix="history-columns-"), "pitches")
+        for i in order:
+            pitch_store.merge(batches[i], folder)
+        results.append({(r.game_pk, r.speed, r.note, r.extract_id) for r in pitch_store.read(spark, folder).collect()})
+    assert results == [{(1, 95.0, None, "a"), (2, 96.0, None, "a"), (3, 90.5, "y", "b"), (4, None, None, "c"), (None, None, None, "c")}] * 3
+    mixed = history.union_batches(spark.createDataFrame([(1,)], "a int"), spark.createDataFrame([("x",)], "a string"))
+    assert sorted(r.a for r in mixed.collect()) == ["1", "x"]
