@@ -34,35 +34,39 @@ def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.geometry_gate(inputs.labeled_season(spark, tables_dir))
 
 
+LOCATION_STEPS = (X.handedness_features, X.in_zone, X.zone_distance, X.zone_relative_height, X.zone_grid)
+LOCATION_COLUMNS = ("plate_x_batter", "in_zone", "x_out_mag", "z_out_signed", "zone_out_dist", "zone_height",
+                    "plate_z_rel", "zone_id")
+GAME_STATE_STEPS = (X.count_features, X.runner_features, X.score_features, X.handedness_features)
+GAME_STATE_COLUMNS = ("count_state", "two_strikes", "runner_on_1b", "runner_on_2b", "runner_on_3b", "any_runner_on",
+                      "risp", "bases_loaded", "batting_score_diff", "score_bucket", "same_side")
+FLIGHT_STEPS = (X.handedness_features, X.spin_axis_features, X.flight_features, X.approach_features, X.accel_magnitude)
+FLIGHT_COLUMNS = ("pfx_x_norm", "spin_axis_sin", "spin_axis_cos", "time_to_plate", "late_break_z", "late_break_x",
+                  "approach_angle_z", "approach_angle_x", "accel_magnitude")
+FEATURE_COLUMNS = LOCATION_COLUMNS + GAME_STATE_COLUMNS + FLIGHT_COLUMNS
+
+
+def derive_features(df: DataFrame, steps=tuple(dict.fromkeys(LOCATION_STEPS + GAME_STATE_STEPS + FLIGHT_STEPS))) -> DataFrame:
+    """`df` with the columns that each of the steps adds."""
+    for step in steps:
+        df = step(df)
+    return df
+
+
 def location_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mirrored position, zone membership and distance, relative height and zone cell."""
-    df = feature_rows(spark, tables_dir)
-    for step in (X.handedness_features, X.in_zone, X.zone_distance, X.zone_relative_height, X.zone_grid):
-        df = step(df)
-    return df.select(*PITCH_KEY, "plate_x_batter", "in_zone", "x_out_mag", "z_out_signed",
-                     "zone_out_dist", "zone_height", "plate_z_rel", "zone_id")
+    return derive_features(feature_rows(spark, tables_dir), LOCATION_STEPS).select(*PITCH_KEY, *LOCATION_COLUMNS)
 
 
 def game_state_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, two strikes, runners, batting-side score difference and bucket, same side."""
-    df = feature_rows(spark, tables_dir)
-    for step in (X.count_features, X.runner_features, X.score_features, X.handedness_features):
-        df = step(df)
-    return df.select(*PITCH_KEY, "count_state", "two_strikes", "runner_on_1b", "runner_on_2b",
-                     "runner_on_3b", "any_runner_on", "risp", "bases_loaded",
-                     F.col("batting_score_diff").cast("int").alias("batting_score_diff"),
-                     "score_bucket", "same_side")
+    df = derive_features(feature_rows(spark, tables_dir), GAME_STATE_STEPS).select(*PITCH_KEY, *GAME_STATE_COLUMNS)
+    return df.withColumn("batting_score_diff", F.col("batting_score_diff").cast("int"))
 
 
 def flight_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised movement, spin-axis components, time to plate, late break, slopes, accel."""
-    df = feature_rows(spark, tables_dir)
-    for step in (X.handedness_features, X.spin_axis_features, X.flight_features,
-                 X.approach_features, X.accel_magnitude):
-        df = step(df)
-    return df.select(*PITCH_KEY, "pfx_x_norm", "spin_axis_sin", "spin_axis_cos", "time_to_plate",
-                     "late_break_z", "late_break_x", "approach_angle_z", "approach_angle_x",
-                     "accel_magnitude")
+    return derive_features(feature_rows(spark, tables_dir), FLIGHT_STEPS).select(*PITCH_KEY, *FLIGHT_COLUMNS)
 
 
 def model_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

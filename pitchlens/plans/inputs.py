@@ -28,12 +28,14 @@ def label_season_rows(deduped: DataFrame) -> DataFrame:
     return L.temporal_split(L.label_outcomes(L.drop_non_decisions(rs)))
 
 
-def labeled_season(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
-    """Labelled regular-season decisions, optionally from a date on.
+def labeled_season(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
+    """Labelled regular-season decisions, optionally from a date on and up to one, both included.
 
     All copies of a pitch agree on game type and date, so both are filtered before the reduction, in the scan.
     """
     season = L.filter_game_types(tables.pitch_events(spark, tables_dir), REGULAR_SEASON, since)
+    if until is not None:
+        season = season.filter(F.col("game_date") <= F.lit(until))
     return label_season_rows(history.first_copies(season))
 
 

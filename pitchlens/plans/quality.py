@@ -6,13 +6,16 @@ are computed in a single pass and then stacked into rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlens.config import KNOWN_OUTCOMES, SPLITS
 from pitchlens.functions import labels as L
-from pitchlens.plans import inputs
+from pitchlens.plans import features, inputs
 from pitchlens.sources import tables
+from pitchlens.sources.stages import write_observed
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
 
 
@@ -40,16 +43,14 @@ def label_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alignment(inputs.model_rows(spark, tables_dir))
 
 
+def missing_counts(df: DataFrame) -> dict[str, Column]:
+    """Per column, an aggregate that counts its nulls (NaN included for doubles)."""
+    return {c: F.count_if(F.col(c).isNull() | F.isnan(F.col(c)) if kind == "double" else F.col(c).isNull()) for c, kind in df.dtypes}
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Null count (NaN included for doubles) and share of every column that has any."""
-    dtypes = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        miss = F.col(c).isNull()
-        if dtypes[c] == "double":
-            miss = miss | F.isnan(F.col(c))
-        aggs.append(F.count_if(miss).alias(f"_n_{c}"))
-    wide = df.agg(*aggs)
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[n.alias(f"_n_{c}") for c, n in missing_counts(df).items()])
     rows = _stack(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"_n_{c}").alias("n_null"),
                                   (F.col(f"_n_{c}") / F.col("_rows")).alias("share")) for c in df.columns])
     return rows.filter(F.col("n_null") > 0).orderBy(F.col("n_null").desc(), "column_name")
@@ -61,12 +62,30 @@ def null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_counts(ev.select(*[f.name for f in PITCH_EVENTS_SCHEMA.fields]))
 
 
-def null_increase(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Null counts of a stage and their increase since the previous one (new columns from 0)."""
-    b = null_counts(before).select("column_name", F.col("n_null").alias("_before"))
-    a = null_counts(after)
-    return a.join(b, "column_name", "left").withColumn(
-        "increase", F.col("n_null") - F.coalesce(F.col("_before"), F.lit(0))).drop("_before")
+def null_increase(before: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write `before` and what `derive` makes of it, and return the columns that have more nulls after.
+
+    Nulls are counted while each stage is written, so neither is read for it. A column that the
+    first stage lacks counts from 0.
+    """
+    stored, n_before = write_observed(before, "stage_before", missing_counts(before))
+    derived = derive(stored)
+    _, n_after = write_observed(derived, "stage_after", {"rows in all": F.count(F.lit(1)), **missing_counts(derived)})
+    rows = n_after.pop("rows in all")
+    found = [(c, n_before.get(c, 0), n, n - n_before.get(c, 0)) for c, n in n_after.items() if n > n_before.get(c, 0)]
+    return (before.sparkSession.createDataFrame(found, "column_name string, n_before long, n_after long, increase long")
+            .withColumn("share", F.col("increase") / F.lit(rows)))
+
+
+def null_increase_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values that feature derivation introduces, per pitch or feature column."""
+    columns = [f.name for f in PITCH_EVENTS_SCHEMA.fields]
+
+    def derive(labeled: DataFrame) -> DataFrame:
+        rows = features.derive_features(inputs.geometry_gate(labeled))
+        return rows.select(*columns, *features.FEATURE_COLUMNS)
+
+    return null_increase(inputs.labeled_season(spark, tables_dir).select(*columns), derive)
 
 
 def unknown_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 STAGE_DIR_CONF = "pitchlens.stage.dir"
 
@@ -72,6 +72,13 @@ def write_stage(df: DataFrame, name: str, partition_by=None, mode: str = "overwr
     return spark.read.parquet(path)
 
 
+def write_observed(df: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """As `write_stage`, with aggregates of the rows that are computed while they are written."""
+    observation = Observation(name)
+    stored = write_stage(df.observe(observation, *[c.alias(k) for k, c in metrics.items()]), name)
+    return stored, observation.get
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the storage the session writes to."""
     jvm = spark.sparkContext._jvm
