@@ -7,12 +7,13 @@ each job is one scan, one dedupe exchange on the pitch key, and one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.config import CLUSTER_COLUMNS, MEDIAN_FILL_COLUMNS, PITCH_KEY, REGULAR_SEASON, TRAIN_END, VAL_END
 from pitchlens.functions import features as X
 from pitchlens.functions import labels as L
+from pitchlens.operators import ranks
 from pitchlens.plans import inputs
 from pitchlens.sources import history, tables
 from pitchlens.sources.stages import write_stage
@@ -87,11 +88,6 @@ def model_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.select(*PITCH_KEY, "split", "y_swing", "y_whiff", "in_step1", "in_step2")
 
 
-def exact_medians(df: DataFrame, columns=MEDIAN_FILL_COLUMNS) -> DataFrame:
-    """One row: the exact median of each column's non-null values (mean of the middle two)."""
-    return df.agg(*[F.median(c).alias(c) for c in columns])
-
-
 def impute_medians(df: DataFrame, medians: DataFrame, columns=MEDIAN_FILL_COLUMNS) -> DataFrame:
     """Fill nulls with stored medians; the one-row medians table is broadcast by a key join."""
     m = medians.select(*[F.col(c).alias(f"_med_{c}") for c in columns]).withColumn("_k", F.lit(1))
@@ -103,7 +99,7 @@ def impute_medians(df: DataFrame, medians: DataFrame, columns=MEDIAN_FILL_COLUMN
 def impute_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Optional measurements filled with exact medians over the gated modelling rows."""
     rows = inputs.model_rows(spark, tables_dir)
-    medians = write_stage(exact_medians(rows), "feature_medians")
+    medians = write_stage(ranks.medians(rows, MEDIAN_FILL_COLUMNS), "feature_medians")
     return impute_medians(rows, medians).select(*PITCH_KEY, *MEDIAN_FILL_COLUMNS)
 
 
@@ -120,14 +116,17 @@ def approx_feature_medians(spark: SparkSession, tables_dir: str, accuracy: int =
     return wide.select(stacked.alias("_s")).select("_s.*")
 
 
-def standardize_by_group(df: DataFrame, key: str, columns=CLUSTER_COLUMNS) -> DataFrame:
+def standardize_by_group(df: DataFrame, key: str, columns=CLUSTER_COLUMNS, learn_from: Column | None = None) -> DataFrame:
     """Z-scores within each group with the population deviation; constant columns give 0.
 
+    With `learn_from`, only rows that meet it shape means and deviations; groups without any are left out.
+
     Group means and deviations come from one grouped aggregate (partial, map-side),
     joined back on the key, so a group holding a third of all rows is never gathered
     into one task.
     """
-    stats = df.groupBy(key).agg(*[F.avg(c).alias(f"_mu_{c}") for c in columns],
+    learnt = df if learn_from is None else df.filter(learn_from)
+    stats = learnt.groupBy(key).agg(*[F.avg(c).alias(f"_mu_{c}") for c in columns],
                                 *[F.stddev_pop(c).alias(f"_sd_{c}") for c in columns])
     joined = df.join(stats, key, "inner")
     z = {}

@@ -174,7 +174,7 @@ def stage_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
              "categorical_feature": list(M.CATEGORICAL_FEATURES), "cluster": ["pitch_cluster_id", "pitch_cluster_name"]}
     labeled = inputs.labeled_season(spark, tables_dir)
     clustered, fits = clusters.clustered_pitches(spark, tables_dir)
-    table = modelling.training_table(spark, tables_dir, clustered)
+    table = modelling.training_table(spark, tables_dir)
     stages = [("labeled", labeled), ("clustered", clustered), ("features", table),
               ("step1", table.filter("in_step1")), ("step2", table.filter("in_step2"))]
     out = None
