@@ -219,8 +219,8 @@ def test_stray_shingles_beside_a_passage_do_not_hide_it():
 
 
 def test_compact_windows_cover_each_stretch_once():
-    hashes = np.random.default_rng(2).permutation(60)
-    windows = passages.compact_windows(hashes, 5)
+    hashes = np.random.default_rng(2).permutation(60).astype(np.uint64) << passages.PLACE_BITS | np.arange(60, dtype=np.uint64)
+    windows = list(zip(*passages.compact_windows(hashes, 5)))
     for a in range(60):
         for b in range(a + 5, 61):
             holding = [c for left, c, right in windows if left <= a <= c < b <= right + 1]
