@@ -1,17 +1,18 @@
 """Exact deduplication with compressed radix tries.
 
-Texts are dealt to partitions by length and content hash. Each partition inserts the full byte
-strings into Patricia tries whose terminal nodes hold the text's owner: the id that stays, and
-how many rows had that text. Tasks first build tries over their own rows and pass on one row
-per distinct text, so a text with very many copies costs the shuffle one row per task. A
-task's tries that outgrow their memory bound hand over whole subtrees early, which the
-next step merges.
+Texts are dealt to partitions by length and a short content hash, which many texts share. Each
+partition inserts the full byte strings into a Patricia trie per length and hash, whose nodes decide
+which texts are equal. Terminal nodes hold the text's owner: the id that stays, and how many rows
+had that text. Tasks first build tries over their own rows and pass on one row per distinct text,
+so a text with very many copies costs the shuffle one row per task. Tries that outgrow their
+memory bound hand over their subtrees early, which the next step merges.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from pitchlens.llm.storage import read_table
 
 TRIE_BYTES = 32 << 20
 BATCH_BYTES = 4 << 20
+#: Different values of the content hash. Texts of one length and hash share a trie.
+HASH_VALUES = 1 << 16
+NODE_BYTES = 500
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 
 OWNER_FIELDS = "length long, content_hash long, text_sha256 string, body binary, owner long, copies long"
@@ -93,44 +97,51 @@ def own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 body = normalised(text.as_py())
-                digest = hashlib.sha256(body).hexdigest()
-                key = (len(body), digest)
-                if key not in tries:
-                    tries[key] = Trie()
-                    held += len(body) + 500
-                terminal = tries[key].terminal(body)
+                key = (len(body), zlib.crc32(body) % HASH_VALUES)
+                terminal = tries.setdefault(key, Trie()).terminal(body)
+                if not terminal[1]:
+                    held += len(body) + NODE_BYTES
                 terminal[0], terminal[1] = later(terminal[0], doc_id.as_py()), terminal[1] + 1
                 while held > TRIE_BYTES:
                     oldest = next(iter(tries))
-                    held -= oldest[0] + 500
-                    yield from spilled(oldest, tries.pop(oldest))
+                    for row in spilled(oldest, tries.pop(oldest)):
+                        held -= oldest[0] + NODE_BYTES
+                        yield row
         for key, trie in tries.items():
             yield from spilled(key, trie)
 
     return _rows(owners())
 
 
-def spilled(key: tuple[int, str], trie: Trie) -> Iterator[tuple]:
-    length, digest = key
-    content = int(digest[:16], 16) - (1 << 63)
-    return ((length, content, digest, body, *terminal) for body, terminal in trie.items())
+def spilled(key: tuple[int, int], trie: Trie) -> Iterator[tuple]:
+    return ((*key, hashlib.sha256(body).hexdigest(), body, *terminal) for body, terminal in trie.items())
 
 
 def merge_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge owners of rows sorted by length and content hash; only one such key's trie is held."""
+    """Merge owners of rows sorted by length, content hash and text; one trie is held at a time.
+
+    Texts arrive in order, so when a trie outgrows TRIE_BYTES, all subtrees but that of the last text are complete.
+    """
+    def complete(key: tuple[int, int], trie: Trie, but: bytes | None = None) -> Iterator[tuple]:
+        return (row[:3] + (None,) + row[4:] for row in spilled(key, trie) if row[3] != but)
+
     def owners():
-        key, trie = None, None
+        key, trie, held = None, Trie(), 0
         for batch in batches:
-            for length, digest, body, owner, copies in zip(*(batch.column(c) for c in ("length", "text_sha256", "body", "owner", "copies"))):
-                own = (length.as_py(), digest.as_py())
+            for length, content, body, owner, copies in zip(*(batch.column(c) for c in ("length", "content_hash", "body", "owner", "copies"))):
+                own, body = (length.as_py(), content.as_py()), body.as_py()
                 if own != key:
-                    if trie is not None:
-                        yield from (row[:3] + (None,) + row[4:] for row in spilled(key, trie))
-                    key, trie = own, Trie()
-                terminal = trie.terminal(body.as_py())
+                    yield from complete(key, trie)
+                    key, trie, held = own, Trie(), 0
+                terminal = trie.terminal(body)
+                if not terminal[1]:
+                    held += len(body) + NODE_BYTES
                 terminal[0], terminal[1] = later(terminal[0], owner.as_py()), terminal[1] + copies.as_py()
-        if trie is not None:
-            yield from (row[:3] + (None,) + row[4:] for row in spilled(key, trie))
+                if held > TRIE_BYTES:
+                    yield from complete(key, trie, but=body)
+                    trie, held = Trie(), 0
+                    trie.terminal(body)[:] = terminal
+        yield from complete(key, trie)
 
     return _rows(owners())
 
@@ -138,7 +149,7 @@ def merge_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def text_owners(docs: DataFrame) -> DataFrame:
     """(text_sha256, owner, copies) of each distinct text of `docs` (doc_id, text)."""
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(own_texts, OWNER_FIELDS)
-            .repartition("length", "content_hash").sortWithinPartitions("length", "content_hash", "text_sha256")
+            .repartition("length", "content_hash").sortWithinPartitions("length", "content_hash", "body")
             .mapInArrow(merge_owners, OWNER_FIELDS)
             .select("text_sha256", F.col("owner").alias("keep_id"), F.col("copies").alias("group_size")))
 

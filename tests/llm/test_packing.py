@@ -19,8 +19,15 @@ def path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 
 
-def test_pieces_are_the_tokenizers_ids(spark, path, monkeypatch):
-    monkeypatch.setattr(packing, "SLICE_CHARS", 1000)
+def test_long_texts_are_encoded_in_slices(path, monkeypatch):
+    monkeypatch.setattr(packing, "SLICE_CHARS", 50)
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    text = "Some words, and Å ones;\n" * 40 + "x" * 200 + " end"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_pieces_are_the_tokenizers_ids(spark, path):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     rng = random.Random(4)

@@ -83,6 +83,23 @@ def test_trie_splits_and_outgrown_tries_hand_over(monkeypatch):
     assert sum(rows["copies"]) == 3 and set(rows["body"]) == {b"a", b"b"}
 
 
+@pytest.mark.parametrize("trie_bytes", [1 << 20, 1200, 1])
+def test_texts_that_share_a_trie_keep_their_own_owners(monkeypatch, trie_bytes):
+    """With one hash value, all texts of a length meet in one trie; compared with grouping in Python."""
+    monkeypatch.setattr(exact_dedup, "HASH_VALUES", 1)
+    monkeypatch.setattr(exact_dedup, "TRIE_BYTES", trie_bytes)
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("abAB", k=rng.randint(0, 4)))) for i in range(400)] + [(400, None), (7, "aaa")]
+    groups = {}
+    for i, text in rows:
+        groups.setdefault((text or "").lower(), []).append(i)
+    tasks = [pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in part], "text": pa.array([r[1] for r in part], pa.string())}) for part in (rows[:150], rows[150:])]
+    own = pa.Table.from_batches([batch for task in tasks for batch in exact_dedup.own_texts(iter([task]))])
+    merged = exact_dedup.merge_owners(iter(own.sort_by([(c, "ascending") for c in ("length", "content_hash", "body")]).to_batches(max_chunksize=50)))
+    got = [(r["text_sha256"], r["owner"], r["copies"]) for batch in merged for r in batch.to_pylist()]
+    assert sorted(got) == sorted((hashlib.sha256(text.encode()).hexdigest(), max(ids), len(ids)) for text, ids in groups.items())
+
+
 def test_shingle_components_match_brute_force(spark, docs, no_docs):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     near = invented(9, 60).split()
@@ -197,6 +214,29 @@ def test_repeated_passages(docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_match_comparing_all_texts(spark):
+    """Invented texts that share passages, halves of them and one line that stands in every text."""
+    line = invented(90, 20)
+    shared = [invented(91 + i, 55) for i in range(4)]
+    rng, rows = random.Random(5), []
+    for i in range(60):
+        middle = [line]
+        if i % 3 == 0:
+            middle.append(shared[i % 4])
+        if i % 7 == 0:
+            middle.append(" ".join(shared[(i + 1) % 4].split()[:30]))
+        rng.shuffle(middle)
+        rows.append((i, " ".join([invented(1000 + i, 60), *(f"{part} {invented(2000 + 10 * i + k, 40)}" for k, part in enumerate(middle))])))
+    holders = lambda passage: {i for i, text in rows if passage in text}
+    want = {i for passage in shared for i in holders(passage) if i != min(holders(passage))}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == want
+    texts = {i: text.split() for i, text in rows}
+    for r in found:
+        own, source = texts[r.doc_id][r.first_word:r.first_word + r.n_words], texts[r.source_id][r.source_first_word:]
+        assert r.source_id < r.doc_id and len(set(own) & set(source[:r.n_words + 10])) >= 0.8 * len(set(own))
+
+
 def test_earlier_parts_of_a_passage_hide_no_source(spark):
     passage = invented(40, 60).split()
     near = [*passage[:30], "changed", *passage[31:]]
