@@ -25,18 +25,21 @@ BOARD_COLUMNS = ("position", "pitcher_id", "name", "team", "n_pitches", "n_swing
 RATE_COLUMNS = ("actual_whiff_rate", "expected_whiff_rate", "whiff_skill")
 
 
-def build_leaderboard(spark: SparkSession, tables_dir: str, rows: DataFrame, min_pitches: int) -> DataFrame:
-    """Qualified pitchers of scored rows, with percentile, position, name and team.
-
-    Counts, rates and the latest pitching team (null if none) come from one grouped
-    pass over `rows`; names are joined onto the qualified rows.
-    """
+def qualified_pitchers(rows: DataFrame, min_pitches: int) -> DataFrame:
+    """Counts, rates and latest pitching team (null if none) per qualified pitcher, in one grouped pass."""
     agg = skill.whiff_skill_aggregate(rows, ["pitcher"], extra=[dims.latest_team_agg("team")])
-    board = skill.qualify(agg, min_pitches=min_pitches, min_swings=1).select(
+    return skill.qualify(agg, min_pitches=min_pitches, min_swings=1).select(
         F.col("pitcher").alias("pitcher_id"), "n_pitches", "n_swings",
         F.col("actual").alias("actual_whiff_rate"), F.col("expected").alias("expected_whiff_rate"),
         F.col("skill").alias("whiff_skill"), "team")
-    board = skill.rank_players(board, skill.leaderboard_order(), "whiff_skill")
+
+
+def build_leaderboard(spark: SparkSession, tables_dir: str, rows: DataFrame, min_pitches: int) -> DataFrame:
+    """Qualified pitchers of scored rows, with percentile, position, name and team.
+
+    The ranking is written, and names are joined onto the written rows.
+    """
+    board = skill.rank_players(qualified_pitchers(rows, min_pitches), skill.leaderboard_order(), "whiff_skill")
     return dims.attach_names(board, tables.player_names(spark, tables_dir), tables.pitch_events(spark, tables_dir))
 
 

@@ -16,11 +16,17 @@ def plan(df) -> str:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
 
 
+def season_board_plans(spark, tables_dir) -> str:
+    """The plan up to the ranking, which is written, and the one that names the ranked pitchers."""
+    qualified = season.qualified_pitchers(inputs.season_scored(spark, tables_dir), 250)
+    return plan(qualified) + plan(season.compute_season_leaderboard(spark, tables_dir))
+
+
 def test_season_leaderboard_stays_in_the_jvm(spark, sf01):
-    text = plan(season.compute_season_leaderboard(spark, sf01))
+    text = season_board_plans(spark, sf01)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "EqualTo(model_version,whiff-2024.03)" in text
-    assert text.count("FileScan parquet") <= 6
+    assert sum(_scans_of(text, table) for table in ("pitch_events", "pitch_scores", "player_names")) <= 5
 
 
 def test_season_filters_reach_the_scan(spark, sf01):
@@ -49,7 +55,7 @@ def _scans_of(text: str, table: str) -> int:
 
 def test_boards_scan_the_pitch_rows_once_per_need(spark, sf01):
     # Season board: one scan for the scored rows, one for the latest listed names.
-    season_plan = plan(season.compute_season_leaderboard(spark, sf01))
+    season_plan = season_board_plans(spark, sf01)
     assert _scans_of(season_plan, "pitch_events") == 2
     assert _scans_of(season_plan, "pitch_scores") == 1
     # Playoff board: playoff rows, listed names and one season aggregate.
