@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -25,22 +26,37 @@ from pitchlens.llm.storage import read_table, shared_folder, staged
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 REVISIT_BYTES = 1000
+#: Up to so many repeated payloads are broadcast as (digest, page_id), about 60 bytes each.
+BROADCAST_DIGESTS = 500_000
+#: Beyond that, pages with one digest are dealt to so many tasks.
+DIGEST_PARTS = 32
 PACKAGE_BYTES = 64 << 20
 READ_BYTES = 4 << 20
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder. Spark's names for S3 storage work too; access keys come from the environment."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
+def record_id(page_id: int | None, digest: str) -> str:
+    """The record id of a page with this payload, by which revisits refer to it."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}')}>"
+
+
 def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool) -> bytes:
     """One record. A revisit has the HTTP header of the full payload, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     target = (url or "urn:page:unknown").encode("ascii", "backslashreplace").decode().replace("\r", "%0D").replace("\n", "%0A")
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {record_id(page_id, digest)}",
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if page_id is not None:
         head.append(f"X-Page-ID: {page_id}")
     if revisit:
-        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: {record_id(refers_to, digest)}",
+                 f"X-Refers-To-Page-ID: {refers_to}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -63,7 +79,7 @@ def package_writer(folder: str) -> Callable:
     are in the returned list, so lost executors and repeated tasks do no harm.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         pages = (row for batch in batches for row in _page_rows(batch))
         page = next(pages, None)
         while page is not None:
@@ -156,7 +172,7 @@ RECORD = "page_id long, payload_bytes long, payload_digest string, record_type s
 
 def package_reader(folder: str, payloads: bool) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 with store.open_input_file(path) as source:
@@ -166,7 +182,7 @@ def package_reader(folder: str, payloads: bool) -> Callable:
                         revisit, page = warc["WARC-Type"] == "revisit", warc.get("X-Page-ID")
                         rows.append((page and int(page), int(http["Content-Length"]) if revisit else len(payload),
                                      warc["WARC-Payload-Digest"][5:] if revisit else hashlib.sha1(payload).hexdigest(), warc["WARC-Type"],
-                                     int(warc["WARC-Refers-To"][10:-1]) if revisit else None, warc["WARC-Target-URI"], payload if payloads else None))
+                                     int(warc["X-Refers-To-Page-ID"]) if revisit else None, warc["WARC-Target-URI"], payload if payloads else None))
                         size += len(payload) * payloads + 200
                         if size > READ_BYTES:
                             yield _records(rows)
@@ -182,21 +198,31 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[f.split()[0] for f in RECORD.split(", ")])
 
 
+def join_originals(pages: DataFrame, originals: DataFrame) -> DataFrame:
+    """`pages` with the original of their digest, if any. No task gets all pages of a digest."""
+    if originals.count() <= BROADCAST_DIGESTS:
+        return pages.join(F.broadcast(originals), "digest", "left")
+    parts = originals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DIGEST_PARTS - 1))))
+    return pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(DIGEST_PARTS)).cast("int")).join(parts, ["digest", "part"], "left")
+
+
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     """Write `pages` (page_id, url, html) as packages in `folder`; returns (path, records) of each.
 
     Null html is an empty payload. Of equal payloads of at least REVISIT_BYTES bytes, the one with
     the largest page_id is a response and the others revisit it. Smaller payloads and those
     without a page_id among their copies are responses, and so are repeated rows of that largest id.
+    An empty table gives no package.
     """
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     store.create_dir(root, recursive=True)
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", body.alias("body")).withColumn("digest", F.sha1("body"))
     large = F.octet_length("body") >= REVISIT_BYTES
-    originals = pages.where(large).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1 and original is not null")
+    originals = staged(pages.where(large).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+                       .where("copies > 1 and original is not null").select("digest", "original"), "originals")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
-    rows = pages.join(originals, "digest", "left").select(
+    rows = join_originals(pages, originals).select(
         "page_id", "url", "body", "digest", F.when(revisit, F.col("original")).alias("refers_to"), revisit.alias("revisit"))
     return staged(rows.mapInArrow(package_writer(folder), "path string, records long"), "packages")
 
