@@ -38,8 +38,10 @@ REPEATS = 3
 
 
 def features(text: str | None, slots: dict[str, int]) -> set[int]:
-    """The hashed features of a text. `slots` caches hashes between texts of a task."""
+    """The hashed features of a text; none if it has no words or marks. `slots` caches hashes between texts of a task."""
     tokens = TOKEN.findall((text or "").lower())
+    if not tokens:
+        return set()
     names = set(tokens)
     variety = 8 * len(names) // max(1, len(tokens))
     names |= {"\0" + t[:4] for t in names}
@@ -118,13 +120,16 @@ def train(rated: DataFrame, levels: int = len(GRADES)) -> OrdinalModel:
     return fit_ordinal([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.grade for r in rows], int), levels)
 
 
+def text_tails(model: OrdinalModel, texts: pa.Array, slots: dict[str, int]) -> np.ndarray:
+    """Probability of each grade from 1 on, or better, per text."""
+    return model.at_least(np.array([model.weights[list(features(t.as_py(), slots))].sum() for t in texts]))
+
+
 def grade_texts(model) -> Callable:
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots: dict[str, int] = {}
-        weights = model.value.weights
         for batch in batches:
-            scores = [weights[list(features(t.as_py(), slots))].sum() if t.is_valid else 0.0 for t in batch.column("text")]
-            tails = model.value.at_least(np.array(scores))
+            tails = text_tails(model.value, batch.column("text"), slots)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])],
                                              names=["doc_id", "expected_grade", "top_probability"])
 
@@ -142,7 +147,8 @@ def graded(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """(doc_id, expected_grade, top_probability) for each row of `docs`.
 
     expected_grade runs from 0 to the best grade; top_probability is the chance of the best
-    one. Null and empty texts have no features and get the model's base rate.
+    one. Null, empty and blank texts have no features and get the model's base rate. An empty
+    table gives an empty result.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -157,8 +163,7 @@ def select_good(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> Dat
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots: dict[str, int] = {}
         for batch in batches:
-            scores = np.array([held.value.weights[list(features(t.as_py(), slots))].sum() for t in batch.column("text")])
-            yield batch.filter(pa.array(held.value.at_least(scores)[:, -1] >= least))
+            yield batch.filter(pa.array(text_tails(held.value, batch.column("text"), slots)[:, -1] >= least))
 
     return docs.mapInArrow(keep, fields)
 

@@ -48,15 +48,17 @@ def slot_table(spark: SparkSession, shards: tuple[str, ...], slots: int = SLOTS)
 
 
 def assign_shards(rows: DataFrame, key: str, shards: tuple[str, ...] = SHARDS, slots: int = SLOTS) -> DataFrame:
-    """`rows` with the slot and shard of each row's key; columns of those names are replaced.
+    """`rows` with the slot and shard of each row's key; other columns of those names are replaced.
 
-    Equal keys share a shard. Rows whose key is null are spread by all their columns, so they
-    don't gather on one shard.
+    A key column named `slot` or `shard` stays, and the new column of that name is called
+    `key_slot` or `key_shard`. Equal keys share a shard. Rows whose key is null are spread by all
+    their columns, so they don't gather on one shard. An empty table gives an empty result.
     """
-    rows = rows.drop(*{"slot", "shard"} - {key})
+    slot, shard = (f"key_{name}" if name == key else name for name in ("slot", "shard"))
+    rows = rows.drop(slot, shard)
     spread = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
-    keyed = rows.withColumn("slot", F.pmod(spread, F.lit(slots)).cast("int"))
-    return keyed.join(F.broadcast(slot_table(rows.sparkSession, shards, slots)), "slot").select(*rows.columns, "slot", "shard")
+    table = slot_table(rows.sparkSession, shards, slots).toDF(slot, shard)
+    return rows.withColumn(slot, F.pmod(spread, F.lit(slots)).cast("int")).join(F.broadcast(table), slot).select(*rows.columns, slot, shard)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
