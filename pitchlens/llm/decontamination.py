@@ -29,10 +29,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def shingles(text: str) -> Column:
-    """Hashes of each run of five words in order; words are letters and digits in lower case."""
+    """Hashes of each run of five words in order; words are letters and digits in lower case.
+
+    The words of a shorter text make one hash together.
+    """
     words = F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
     hashes = lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS), lambda i: F.xxhash64(*(w[i + k] for k in range(SHINGLE_WORDS)))))
+        F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS), lambda i: F.xxhash64(*(w[i + k] for k in range(SHINGLE_WORDS))))
+                              ).when(F.size(w) > 0, F.array(F.xxhash64(w)))
     return F.coalesce(let(words, hashes), F.array().cast("array<bigint>"))
 
 
@@ -56,7 +60,7 @@ def if_small(table: DataFrame) -> DataFrame:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, size, item, fingerprint) of each item of at least five words; size counts shingles.
+    """(item_id, size, item, fingerprint) of each item that has words; size counts shingles.
 
     `weighted` holds the distinct shingles with their weight: one over how many different items have
     it. An item stored under several ids counts once.
@@ -80,8 +84,9 @@ def candidate_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start_word, similarity): texts with a window that is similar to an item.
 
-    One row per document and item, of its most similar window. Null and empty texts, and items of
-    fewer than five words, match nothing.
+    One row per document and item, of its most similar window. An item of fewer than five words
+    matches texts that consist of the same words: inside longer texts such phrases are common. Null
+    and empty texts and items match nothing, and an empty table gives an empty result.
     """
     items = benchmark_items(benchmark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key")).where("text is not null")
