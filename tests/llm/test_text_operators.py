@@ -272,6 +272,7 @@ def test_licence_phrases_match_brute_force(docs, no_docs, spark):
     rows = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert [rows[i].phrase_starts for i in range(6)] == [[0, 3, 5], [2], [0], [7], [], []]
     assert rows[3].template_labels == ["gpl-3.0"] and rows[3].score == 1.0 and rows[2].template_labels == []
+    assert (rows[3].template_starts, rows[3].template_ends) == ([3], [12])
     assert licences.scan_licences(docs).count() == docs.count() and licences.scan_licences(no_docs).count() == 0
 
 
