@@ -24,14 +24,22 @@ from pitchlens.sources import pitch_store
 from pitchlens.sources.stages import checkpoint_root, source_tag, stage_path
 from pitchlens.sources.tables import PITCH_EVENTS_SCHEMA
 
+#: Size of the files that one merge takes when many wait.
+BATCH_BYTES = 4 << 30
+
+
 def stream_history(spark: SparkSession, source_glob: str, name: str | None = None,
-                   max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start (or resume) the stream from `source_glob` into the history; returns the query."""
+                   max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the stream from `source_glob` into the history; returns the query.
+
+    Waiting files are merged together, up to BATCH_BYTES or a given number of them: every merge reads the
+    stored arrivals of its dates and adds files to their folders, so one merge per file would cost the more the longer the history.
+    """
     tag = name or source_tag(source_glob)
     history_path = stage_path(spark, os.path.join("stream_history", tag, "table"))
     checkpoint = os.path.join(checkpoint_root(spark), "pitchlens-streams", tag)
-    events = (spark.readStream.schema(PITCH_EVENTS_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    events = spark.readStream.schema(PITCH_EVENTS_SCHEMA).option(*limit).parquet(source_glob)
     writer = (events.writeStream.foreachBatch(
         lambda df, bid: pitch_store.merge(df, history_path))
         .option("checkpointLocation", checkpoint))

@@ -134,6 +134,15 @@ def test_stream_survives_restart(spark, sf001):
     assert got.groupBy("game_pk", "at_bat_number", "pitch_number").count().filter("count > 1").count() == 0
 
 
+def test_waiting_files_are_merged_together(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    tables.pitch_events(spark, sf001).repartition(4).write.parquet(os.path.join(scratch, "landing"))
+    query, path = history_stream.stream_history(spark, os.path.join(scratch, "landing", "*.parquet"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0 and query.lastProgress["numInputRows"] >= tables.pitch_events(spark, sf001).count()
+    assert pitch_store.read(spark, path).count() == history.first_copies(tables.pitch_events(spark, sf001)).count()
+
+
 def test_batch_history_merges_only_new_extracts(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="history-")
     table = os.path.join(scratch, "pitch_events.parquet")
