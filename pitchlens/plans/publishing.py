@@ -172,9 +172,9 @@ def stage_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     roles = {"id": [*PITCH_KEY, "pitcher", "batter", "game_date"], "target": ["target_raw", "y_swing", "y_whiff"],
              "split": ["split"], "numeric_feature": list(M.NUMERIC_FEATURES),
              "categorical_feature": list(M.CATEGORICAL_FEATURES), "cluster": ["pitch_cluster_id", "pitch_cluster_name"]}
-    labeled = inputs.labeled_season(spark, tables_dir)
-    clustered, fits = clusters.clustered_pitches(spark, tables_dir)
-    table = modelling.training_table(spark, tables_dir)
+    labeled = write_stage(inputs.labeled_season(spark, tables_dir), "labeled_season")
+    clustered, fits = clusters.clustered_pitches(spark, tables_dir, labeled)
+    table = modelling.training_table(spark, tables_dir, labeled)
     stages = [("labeled", labeled), ("clustered", clustered), ("features", table),
               ("step1", table.filter("in_step1")), ("step2", table.filter("in_step2"))]
     out = None
